@@ -83,7 +83,7 @@ def parse_json_tolerant(df: DataFrame, column: str, schema: StructType) -> DataF
         probe,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"},
     )
-    is_object = F.regexp_like(F.col(column), F.lit(r"^\s*\{"))
+    is_object = F.col(column).rlike(r"(?s)^\s*\{.*\}\s*$")
     return (
         df.withColumn("json", parsed)
         .filter(F.col(column).isNotNull() & is_object)
