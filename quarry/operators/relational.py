@@ -86,3 +86,71 @@ def hash_split(
     """Disjoint, complete train and test sets by :func:`hash_split_side`."""
     frac = seeded_fraction(key, seed)
     return df.filter(frac < train_fraction), df.filter(frac >= train_fraction)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. Larger inputs are returned unmarked, so the
+    join falls back to a shuffle (where adaptive execution can still split skewed keys).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def dense_index(df: DataFrame, key: str, index_col: str = "idx", buckets: int = 64) -> DataFrame:
+    """Number the distinct ``key`` values 0..n-1 in a repeatable order, without a global
+    single-partition window.
+
+    Keys are spread over hash buckets; each bucket numbers its own keys, and bucket offsets
+    come from a table with one row per bucket.
+    """
+    keys = df.select(key).distinct().withColumn(
+        "_b", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    )
+    sizes = keys.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_b",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_off"),
+    )
+    within = F.row_number().over(Window.partitionBy("_b").orderBy(key)) - 1
+    return (
+        keys.withColumn("_r", within)
+        .join(F.broadcast(offsets), "_b")
+        .select(key, (F.col("_off") + F.col("_r")).cast("long").alias(index_col))
+    )
+
+
+def rank_within_groups(
+    df: DataFrame, group: Sequence[str], order_col: str, block: int = 4096, rank_col: str = "rank"
+) -> DataFrame:
+    """``row_number()`` within each group by an integer ``order_col`` that is unique per group,
+    computed so that no task holds a whole group.
+
+    Rows are cut into blocks of ``block`` consecutive order values; block sizes are counted,
+    each group numbers its blocks (one row per block), and rows are numbered only inside
+    their block.
+    """
+    blocked = df.withColumn("_blk", F.floor(F.col(order_col) / block))
+    sizes = blocked.groupBy(*group, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    starts = sizes.select(
+        *group,
+        "_blk",
+        F.coalesce(
+            F.sum("_n").over(
+                Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_start"),
+    )
+    inner = F.row_number().over(Window.partitionBy(*group, "_blk").orderBy(order_col))
+    return (
+        blocked.withColumn("_in", inner)
+        .join(starts, [*group, "_blk"])
+        .withColumn(rank_col, (F.col("_start") + F.col("_in")).cast("long"))
+        .drop("_blk", "_in", "_start")
+    )
