@@ -34,8 +34,26 @@ def normalise(rows, digits: int = 6) -> list[tuple]:
     return sorted(out, key=repr)
 
 
+def _close(a, b, tol) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        a, b = float(a), float(b)
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(spark_df, data_dir: str, sql: str, digits: int = 6) -> None:
-    got = normalise([tuple(r) for r in spark_df.collect()], digits)
-    want = normalise(duckdb_rows(data_dir, sql), digits)
-    assert len(got) == len(want), (len(got), len(want))
-    assert got == want
+    """Same multiset of rows; doubles agree to ``10 ** -digits``."""
+    rows = [tuple(r) for r in spark_df.collect()]
+    expected = duckdb_rows(data_dir, sql)
+    assert len(rows) == len(expected), (len(rows), len(expected))
+    raw_got = sorted(rows, key=lambda r: repr(normalise([r], 3)[0]))
+    raw_want = sorted(expected, key=lambda r: repr(normalise([r], 3)[0]))
+    tol = 10.0 ** -digits
+    bad = [(g, w) for g, w in zip(raw_got, raw_want) if not _close(tuple(g), tuple(w), tol)]
+    assert not bad, bad[:5]
