@@ -78,7 +78,7 @@ def cross_validate(
     num_features: tuple[int, ...] = (10000, 20000),
     max_iters: tuple[int, ...] = (100, 200),
     folds: int = 3,
-    parallelism: int = 2,
+    parallelism: int = 4,
 ) -> CrossValidationResult:
     """Tune the whole pipeline by mean held-out-fold area under the ROC curve.
 

@@ -15,8 +15,9 @@ _PLAY_LINE = r"^-?[0-9]+ -?[0-9]+ -?[0-9]+$"
 
 
 def play_fields(line: Column) -> tuple[Column, Column, Column]:
-    parts = F.split(line, " ", -1)
-    return strict_int(parts[0]), strict_int(F.get(parts, 1)), strict_int(F.get(parts, 2))
+    """The three fields of a line already known to match the play-line pattern."""
+    parts = F.split(line, " ", 3)
+    return parts[0].try_cast("int"), F.get(parts, 1).try_cast("int"), F.get(parts, 2).try_cast("int")
 
 
 def parse_play_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -27,9 +28,8 @@ def parse_play_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     line = F.col(line_col)
     user, artist, count = play_fields(line)
-    shaped = line.rlike(_PLAY_LINE)
-    valid = shaped & user.isNotNull() & artist.isNotNull() & count.isNotNull()
-    valid = F.coalesce(valid, F.lit(False))
+    shaped = F.coalesce(line.rlike(_PLAY_LINE), F.lit(False))
+    valid = F.when(shaped, user.isNotNull() & artist.isNotNull() & count.isNotNull()).otherwise(F.lit(False))
     return lines.withColumns(
         {
             "user": F.when(valid, user),
