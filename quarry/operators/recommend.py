@@ -66,8 +66,8 @@ def most_active_user(plays: DataFrame) -> DataFrame:
 
 
 def names_by_id(names: DataFrame, ids: DataFrame) -> DataFrame:
-    """Sorted distinct names of each id in ``ids`` (a small, bounded id list)."""
-    wanted = F.broadcast(ids.select(F.col("artist").alias("id")).distinct())
+    """Sorted distinct names of each id in ``ids`` (usually a short ranked list)."""
+    wanted = broadcast_if_small(ids.select(F.col("artist").alias("id")).distinct())
     return (
         names.join(wanted, "id", "left_semi")
         .groupBy("id")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_fraction
 from quarry.operators import recommend as rec
-from quarry.operators.relational import top_k
+from quarry.operators.relational import broadcast_if_small, top_k
 from quarry.session import fresh_dir, read_table
 from quarry.sources import plays as parse
 from quarry.sources.sinks import write_table
@@ -117,7 +117,7 @@ def top_artists_with_names_job(spark: SparkSession, data_dir: str, k: int = 10)
 
 def user_history_names(resolved: DataFrame, names: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct (artist, name) pairs for the artists the given users played."""
-    played = resolved.join(F.broadcast(users.select("user").distinct()), "user", "left_semi").select("artist").distinct()
+    played = resolved.join(broadcast_if_small(users.select("user").distinct()), "user", "left_semi").select("artist").distinct()
     return names.join(played, names["id"] == played["artist"]).select("artist", "name").distinct()
 
 
