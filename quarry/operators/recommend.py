@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import broadcast_if_small, dense_index, rank_within_groups, top_k_per_group
@@ -179,7 +179,9 @@ def sample_negatives(
 def _scored_counts(positives: DataFrame, negatives: DataFrame) -> DataFrame:
     """Per (user, score): positive rows, negative rows and negatives with a smaller score.
 
-    NULL scores sort first and never count as smaller; NaN sorts after every number.
+    NULL scores never count as smaller (and a NULL positive is never above anything); NaN
+    sorts after every number. The per-user running total is computed in score ranges, so a
+    user with very many items is spread over several tasks.
     """
     tagged = positives.select("user", "score", F.lit(1).alias("p"), F.lit(0).alias("q")).unionByName(
         negatives.select("user", "score", F.lit(0).alias("p"), F.lit(1).alias("q"))
@@ -187,11 +189,9 @@ def _scored_counts(positives: DataFrame, negatives: DataFrame) -> DataFrame:
     per_score = tagged.groupBy("user", "score").agg(
         F.sum("p").cast("long").alias("pos"), F.sum("q").cast("long").alias("neg")
     )
-    below = Window.partitionBy("user").orderBy(F.asc_nulls_first("score")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    counted = F.when(F.col("score").isNotNull(), F.col("neg")).otherwise(F.lit(0))
-    return per_score.withColumn("neg_below", F.coalesce(F.sum(counted).over(below), F.lit(0)).cast("long"))
+    scored = prefix_sums(per_score.filter(F.col("score").isNotNull()), "score", ["neg"], group=["user"])
+    unscored = per_score.filter(F.col("score").isNull()).withColumn("neg_before", F.lit(0).cast("long"))
+    return scored.unionByName(unscored).withColumnRenamed("neg_before", "neg_below")
 
 
 def score_pair_counts(positives: DataFrame, negatives: DataFrame) -> DataFrame:
@@ -249,9 +249,9 @@ def exact_user_auc(test: DataFrame, items: DataFrame, train: DataFrame) -> DataF
     test, without forming user x item pairs.
 
     For a positive with score s, the correct negatives are the catalogue items with a
-    non-NULL score below s minus the user's own test items below s. The first term comes from
-    a distributed running total over the distinct scores of the catalogue, the second from a
-    running total over the user's own distinct test scores.
+    non-NULL score below s minus the user's own test items below s. Both terms are
+    distributed running totals (:func:`quarry.operators.stats.prefix_sums`): over the
+    catalogue's distinct scores, and per user over its distinct test scores.
     """
     scores = items.join(popularity_totals(train), "artist", "left").select(
         "artist", F.col("popularity").cast("double").alias("score")
@@ -263,11 +263,9 @@ def exact_user_auc(test: DataFrame, items: DataFrame, train: DataFrame) -> DataF
     test_scored = test.select("user", "artist").join(scores, "artist")
     mine = test_scored.select("user", "artist", "score").distinct()
     own = mine.groupBy("user", "score").agg(F.count(F.lit(1)).alias("t"))
-    own_below = Window.partitionBy("user").orderBy(F.asc_nulls_first("score")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    counted = F.when(F.col("score").isNotNull(), F.col("t")).otherwise(F.lit(0))
-    own = own.withColumn("t_below", F.coalesce(F.sum(counted).over(own_below), F.lit(0)))
+    own_scored = prefix_sums(own.filter(F.col("score").isNotNull()), "score", ["t"], group=["user"])
+    own = own_scored.unionByName(own.filter(F.col("score").isNull()).withColumn("t_before", F.lit(0).cast("long")))
+    own = own.withColumnRenamed("t_before", "t_below")
     distinct_test = own.groupBy("user").agg(F.sum("t").alias("test_items"))
 
     pos = test_scored.groupBy("user", "score").agg(F.count(F.lit(1)).alias("m"))

@@ -102,3 +102,21 @@ def test_odd_tables(spark, data_root):
     assert_same(events.json_records_job(spark, odd), odd, events.JSON_RECORDS_SQL)
     assert_same(events.summary_stats_job(spark, odd), odd, events.SUMMARY_STATS_SQL)
     assert_same(documents.word_count_job(spark, odd), odd, documents.WORD_COUNT_SQL)
+
+
+def test_grouped_prefix_sums_match_brute_force(spark):
+    import random
+
+    rnd = random.Random(11)
+    rows = []
+    for g in range(4):
+        # group 0 owns most rows, like a very active user
+        for v in sorted(set(rnd.randint(0, 2000) for _ in range(400 if g == 0 else 20))):
+            rows.append((g, float(v), rnd.randint(1, 3)))
+    df = spark.createDataFrame(rows, "g int, x double, c long")
+    got = {(r.g, r.x): r.c_before for r in stats.prefix_sums(df, "x", ["c"], buckets=8, group=["g"]).collect()}
+    for g in range(4):
+        acc = 0
+        for _, x, c in sorted(r for r in rows if r[0] == g):
+            assert got[(g, x)] == acc
+            acc += c
