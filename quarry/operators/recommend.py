@@ -9,6 +9,7 @@ the same evaluation code ranks either.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -356,20 +357,27 @@ def grid_search(
     test: DataFrame,
     negatives: DataFrame,
     grid: list[FactorSettings],
+    parallelism: int = 2,
 ) -> DataFrame:
     """Fit one factor model per setting on ``train`` and score each, and the popularity
     baseline, by mean per-user AUC on ``test`` with one shared set of ``negatives``.
 
-    Rows: model, rank, reg, alpha (NULL for popularity), mean_auc, best first.
+    ``parallelism`` fits run at once (each fit is itself a distributed job), which keeps the
+    cluster busy through the serial parts of every fit. Only the nine scores reach the
+    driver. Rows: model, rank, reg, alpha (NULL for popularity), mean_auc, best first.
     """
     spark = train.sparkSession
-    rows = []
-    base = mean_user_auc(test, negatives, popularity_scorer(train)).first()
-    rows.append(("popularity", None, None, None, float(base["mean_auc"]) if base["mean_auc"] is not None else None))
-    for s in grid:
+
+    def score_of(row) -> float | None:
+        return float(row["mean_auc"]) if row["mean_auc"] is not None else None
+
+    def evaluate(s: FactorSettings):
         model = fit_factors(train, s)
-        r = mean_user_auc(test, negatives, model_scorer(model)).first()
-        rows.append(("als", s.rank, s.reg, s.alpha, float(r["mean_auc"]) if r["mean_auc"] is not None else None))
+        return ("als", s.rank, s.reg, s.alpha, score_of(mean_user_auc(test, negatives, model_scorer(model)).first()))
+
+    rows = [("popularity", None, None, None, score_of(mean_user_auc(test, negatives, popularity_scorer(train)).first()))]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows += list(pool.map(evaluate, grid))
     result = spark.createDataFrame(rows, "model string, rank int, reg double, alpha double, mean_auc double")
     return result.orderBy(
         F.desc_nulls_last("mean_auc"), F.desc_nulls_last("rank"), F.desc_nulls_last("reg"), F.desc_nulls_last("alpha")

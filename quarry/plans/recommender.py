@@ -202,11 +202,13 @@ def artist_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight factor-model settings and the popularity baseline ranked by mean per-user AUC,
-    on one cached split and one shared set of negatives."""
-    train, test, items = _evaluation_inputs(spark, data_dir)
-    train = train.select("user", "artist", "count").checkpoint()
-    test = test.select("user", "artist", "count").checkpoint()
-    negatives = rec.sample_negatives(test, items, seed=SEED).checkpoint()
+    on one checkpointed split and one shared set of negatives."""
+    data = listening_data(spark, data_dir)
+    resolved = data.resolved.withColumn("is_train", seeded_fraction(F.col("line"), SEED) < TRAIN_FRACTION)
+    resolved = resolved.select("user", "artist", "count", "is_train").checkpoint()
+    train = resolved.filter("is_train").drop("is_train")
+    test = resolved.filter(~F.col("is_train")).drop("is_train")
+    negatives = rec.sample_negatives(test, rec.catalogue(resolved), seed=SEED).checkpoint()
     return rec.grid_search(train, test, negatives, rec.factor_grid())
 
 
