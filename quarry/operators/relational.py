@@ -80,6 +80,13 @@ def hash_split_side(key: Column, train_fraction: float, seed: int = 42) -> Colum
     )
 
 
+def random_split(df: DataFrame, weights: Sequence[float], seed: int = 42) -> list[DataFrame]:
+    """Spark's seeded ``randomSplit``: rows are sampled independently, so the sides depend on
+    the input's partitioning; use :func:`hash_split` when the split must be repeatable
+    across runs and cluster layouts."""
+    return df.randomSplit(list(weights), seed)
+
+
 def hash_split(
     df: DataFrame, key: Column, train_fraction: float, seed: int = 42
 ) -> tuple[DataFrame, DataFrame]:

@@ -46,6 +46,16 @@ def valid_plays(lines: DataFrame, line_col: str = "line", keep_line: bool = Fals
     return parse_play_lines(lines, line_col).filter("valid").select("user", "artist", "count", *extra)
 
 
+def play_pairs(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """The first two space-separated fields of each line as ``user`` and ``artist``, ignoring
+    any further fields; lines whose first two fields are not integers are dropped."""
+    parts = F.split(F.col(line_col), " ", -1)
+    return (
+        lines.select(strict_int(parts[0]).alias("user"), strict_int(F.get(parts, 1)).alias("artist"))
+        .filter(F.col("user").isNotNull() & F.col("artist").isNotNull())
+    )
+
+
 def parse_artist_names(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``id<TAB>name`` lines to ``id``, ``name``.
 

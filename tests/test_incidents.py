@@ -78,3 +78,11 @@ def test_district_estimates_within_tolerance(spark, sf_small):
 def test_preview_is_sub_multiset(spark, sf_small):
     rows = incidents.preview_rows_job(spark, sf_small).collect()
     assert len(rows) == 20
+
+
+def test_preview_rows_are_table_rows(spark, sf_small):
+    from collections import Counter
+
+    table = Counter(tuple(r) for r in incidents.read_table(spark, sf_small, "incidents").select(*incidents.INCIDENT_COLUMNS).collect())
+    shown = Counter(tuple(r) for r in incidents.preview_rows_job(spark, sf_small).collect())
+    assert sum(shown.values()) == 20 and all(table[row] >= n for row, n in shown.items())

@@ -111,3 +111,15 @@ def test_text_classifier_and_cv(spark, data_root):
     assert len(table) == 4 and sum(r.best for r in table) == 1
     best = [r for r in table if r.best][0]
     assert best.mean_auc == max(r.mean_auc for r in table)
+
+
+def test_class_metrics_equal_spark_evaluator(spark, data_root):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    result = cover.fit_cover_tree(cover.cover_samples(spark, os.path.join(data_root, "sf0.01")))
+    ours = {r.split: r for r in class_metrics(result.predictions, by=["split"]).collect()}
+    for side in ("train", "test"):
+        part = result.predictions.filter(F.col("split") == side)
+        for metric, field in (("accuracy", "accuracy"), ("weightedFMeasure", "weighted_f1")):
+            value = MulticlassClassificationEvaluator(metricName=metric).evaluate(part)
+            assert abs(value - ours[side][field]) < 1e-9

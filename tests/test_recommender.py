@@ -130,3 +130,65 @@ def test_factor_model_outputs(spark, sf_tiny):
         assert all(a.score >= b.score for a, b in zip(lst, lst[1:]))
     job = plan.artist_recommendations_job(spark, sf_tiny).collect()
     assert [r.rank for r in sorted(job, key=lambda r: r.rank)] == [1, 2, 3, 4, 5]
+
+
+def test_score_pair_counts_equal_brute_force(spark):
+    import random
+
+    rnd = random.Random(5)
+    values = [None, float("nan"), 0.1, 0.2, 0.2, 0.5, 0.9]
+    pos = [(u, rnd.choice(values)) for u in range(6) for _ in range(rnd.randint(1, 5))]
+    neg = [(u, rnd.choice(values)) for u in range(5) for _ in range(rnd.randint(1, 6))]
+    pdf = spark.createDataFrame(pos, "user int, score double")
+    ndf = spark.createDataFrame(neg, "user int, score double")
+
+    def above(p, n):
+        if p is None or n is None:
+            return False
+        if p != p:
+            return n == n
+        return n == n and p > n
+
+    want = {}
+    for u, p in pos:
+        negs = [n for v, n in neg if v == u]
+        if not negs:
+            continue
+        pairs, correct = want.get(u, (0, 0))
+        want[u] = (pairs + len(negs), correct + sum(above(p, n) for n in negs))
+    got = {r.user: (r.pairs, r.correct) for r in rec.sampled_user_auc(pdf, ndf).collect()}
+    assert got == want
+    counted = rec.score_pair_counts(pdf, ndf).groupBy("user").agg(
+        F.sum(F.col("positives") * F.col("negatives")).alias("pairs"),
+        F.sum(F.col("positives") * F.col("negatives_below")).alias("correct"),
+    )
+    assert {r.user: (r.pairs, r.correct) for r in counted.collect() if r.pairs} == want
+
+
+def test_grid_search_rows(spark, sf_tiny):
+    rows = plan.als_grid_search_job(spark, sf_tiny).collect()
+    assert len(rows) == 9 and [r.model for r in rows].count("popularity") == 1
+    assert [r.mean_auc for r in rows] == sorted((r.mean_auc for r in rows), reverse=True)
+    assert any(r.model == "als" and r.mean_auc > 0.5 for r in rows)
+    pop = [r for r in rows if r.model == "popularity"][0]
+    assert pop.rank is None and pop.alpha is None
+
+
+def test_factor_preference_for_busiest_artist(spark, sf_small):
+    import numpy as np
+
+    data = plan.listening_data(spark, sf_small)
+    resolved = data.resolved.select("user", "artist", "count")
+    model = rec.fit_factors(resolved)
+    busiest = resolved.groupBy("artist").count().orderBy(F.desc("count"), "artist").first().artist
+    users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    items = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    matrix = np.array(list(items.values()))
+    hot = items[busiest]
+    above = sum(float(u @ hot) > float(np.median(matrix @ u)) for u in users.values())
+    assert above > len(users) / 2
+
+
+def test_play_pairs_ignore_extra_fields(spark):
+    df = spark.createDataFrame([("1 2 3",), ("4 5",), ("6 7 x y",), ("a 1 2",)], "line string")
+    assert sorted(tuple(r) for r in parse.play_pairs(df).collect()) == [(1, 2), (4, 5), (6, 7)]
