@@ -123,6 +123,7 @@ def sample_negatives(
     seed: int = 42,
     first_draws: int = 16,
     max_rounds: int = 64,
+    chunk: int = 65536,
 ) -> DataFrame:
     """Per user, uniform draws with replacement over ``items`` that reject the user's test
     artists, until the user has as many negatives as distinct test artists or has made as
@@ -150,8 +151,22 @@ def sample_negatives(
     kept_rounds: list[DataFrame] = []
     for _ in range(max_rounds):
         active = state.filter((F.col("got") < F.col("need")) & (F.col("lo") < F.col("hi")))
-        draws = active.select(
-            "user", "need", "got", F.explode(F.sequence("lo", F.col("hi") - 1)).alias("d")
+        # Cut each user's draw range into chunks spread over tasks, so one very active user
+        # does not generate all of its draws in a single task.
+        chunks = active.select(
+            "user", "need", "got", "lo", "hi",
+            F.explode(F.sequence(F.floor(F.col("lo") / chunk), F.floor((F.col("hi") - 1) / chunk))).alias("chunk"),
+        ).repartition("user", "chunk")
+        draws = chunks.select(
+            "user",
+            "need",
+            "got",
+            F.explode(
+                F.sequence(
+                    F.greatest(F.col("lo"), F.col("chunk") * chunk),
+                    F.least(F.col("hi"), (F.col("chunk") + 1) * chunk) - 1,
+                )
+            ).alias("d"),
         ).withColumn("idx", F.pmod(F.xxhash64(F.lit(seed), F.col("user"), F.col("d")), F.lit(n_items)))
         accepted = draws.join(index, "idx").join(positives, ["user", "artist"], "left_anti")
         ranked = rank_within_groups(accepted, ["user"], "d")

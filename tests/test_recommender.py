@@ -61,6 +61,8 @@ def test_negatives_follow_the_laws(spark):
     assert 0 < len(per_user[2]) <= 5 and all(45 <= a < 50 for a in per_user[2])
     again = sorted(tuple(r) for r in rec.sample_negatives(test.repartition(3), items, seed=42).collect())
     assert again == sorted(tuple(r) for r in neg)
+    chunked = sorted(tuple(r) for r in rec.sample_negatives(test, items, seed=42, chunk=7).collect())
+    assert chunked == again
 
 
 def test_rank_within_groups_matches_row_number(spark):
