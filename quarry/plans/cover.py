@@ -45,7 +45,7 @@ def fit_cover_tree(samples: DataFrame, max_depth: int = 5, max_bins: int = 32) -
             "split", hash_split_side(F.col("sample_id"), TRAIN_FRACTION, SEED)
         )
     )
-    rows = rows.select("sample_id", "split", "label", "features").cache()
+    rows = rows.select("sample_id", "split", "label", "features")
     tree = DecisionTreeClassifier(
         maxDepth=max_depth, maxBins=max_bins, impurity="gini", seed=SEED, labelCol="label", featuresCol="features"
     )

@@ -97,7 +97,10 @@ def cross_validate(
         estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
         parallelism=parallelism, seed=SEED,
     )
-    model = cv.fit(usable)
+    try:
+        model = cv.fit(usable)
+    finally:
+        usable.unpersist()
     rows = [
         (int(params[tf.numFeatures]), int(params[lr.maxIter]), float(metric))
         for params, metric in zip(grid, model.avgMetrics)
