@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.text import explode_lines, explode_tokens, line_counts, word_counts
@@ -36,15 +36,13 @@ class TokenDumpResult:
 def run_token_dump(documents: DataFrame, output_path: str) -> TokenDumpResult:
     """Write every token as one text line and report the number of exactly empty lines.
 
-    The blank-line count is observed on the lines while the write runs, so the documents are
-    read once. Fails if ``output_path`` exists.
+    The blank-line count is a plain aggregate over the same lines (a second, column-pruned
+    scan) rather than an accumulator, so retried tasks cannot count twice. Fails if
+    ``output_path`` exists.
     """
-    observation = Observation("token_dump")
-    lines = document_lines(documents).observe(
-        observation, F.count_if(F.col("line") == "").alias("blank_lines")
-    )
+    lines = document_lines(documents)
     write_text_lines(explode_tokens(lines, ["doc_id", "line_index"]), output_path, column="token")
-    blank = int(observation.get["blank_lines"])
+    blank = int(line_counts(lines).first()["blank_lines"])
     return TokenDumpResult(output_path, document_tokens(documents), blank)
 
 
