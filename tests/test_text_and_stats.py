@@ -120,3 +120,15 @@ def test_grouped_prefix_sums_match_brute_force(spark):
         for _, x, c in sorted(r for r in rows if r[0] == g):
             assert got[(g, x)] == acc
             acc += c
+
+
+def test_model_scoring_still_works_after_token_dump(spark, scratch):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    docs = spark.createDataFrame([(1, "a b\n\nc")], "doc_id bigint, text string")
+    documents.run_token_dump(docs, os.path.join(scratch, "t"))
+    rows = spark.createDataFrame([(float(i % 2), float(i)) for i in range(20)], "label double, x double")
+    data = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)
+    scored = LogisticRegression(maxIter=5).fit(data).transform(data)
+    assert stats.binary_auc(scored.withColumn("p", F.col("prediction")), "p", F.col("label") == 1.0).first().positives == 10
