@@ -32,17 +32,20 @@ def scan_csv(
     header: bool = True,
     names: Sequence[str] | None = None,
     sep: str = ",",
+    multiline: bool = True,
 ) -> DataFrame:
     """CSV with quoted fields and fields that may span lines.
 
     With a ``schema`` the columns are typed as declared and nothing is inferred; without one,
     types are inferred from the data. ``names`` renames columns by position, for files with
-    no header. Leading and trailing blanks inside fields are kept as they are.
+    no header. Leading and trailing blanks inside fields are kept as they are. Quoted fields
+    spanning lines need ``multiline``, which reads each file in one task; inputs known to
+    have no such fields can pass ``multiline=False`` so large files split across tasks.
     """
     reader = (
         spark.read.option("header", header)
         .option("sep", sep)
-        .option("multiLine", True)
+        .option("multiLine", multiline)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
