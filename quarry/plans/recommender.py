@@ -54,14 +54,12 @@ def listening_data(spark: SparkSession, data_dir: str) -> ListeningData:
 
 def ingest_play_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> int:
     """Write valid plays (user, artist, count) as a table and invalid lines, unchanged, to a
-    quarantine table; both replace an earlier run. Returns the number of invalid lines."""
-    parsed = parse.parse_play_lines(lines).cache()
-    try:
-        write_table(parsed.filter("valid").select("user", "artist", "count"), table_path)
-        write_table(parsed.filter(~F.col("valid")).select(*lines.columns), quarantine_path)
-        return parsed.filter(~F.col("valid")).count()
-    finally:
-        parsed.unpersist()
+    quarantine table; both replace an earlier run. Returns the number of invalid lines,
+    counted from the written quarantine (a footer-only read)."""
+    parsed = parse.parse_play_lines(lines)
+    write_table(parsed.filter("valid").select("user", "artist", "count"), table_path)
+    write_table(parsed.filter(~F.col("valid")).select(*lines.columns), quarantine_path)
+    return lines.sparkSession.read.parquet(quarantine_path).count()
 
 
 # ---- jobs -----------------------------------------------------------------------------------
