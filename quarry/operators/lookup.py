@@ -23,28 +23,28 @@ def longest_prefix_match(
     value: str = "country",
     max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
-    """Attach to each row of ``keys`` the ``value`` of the longest ``prefix`` its key starts
-    with (exact, case-sensitive), or NULL.
+    """Attach to each row of ``keys`` (which holds every key once) the ``value`` of the
+    longest ``prefix`` its key starts with (exact, case-sensitive), or NULL.
 
-    Each distinct key is expanded into its own prefixes up to the longest prefix length in
-    the table and equi-joined, so the cost is (keys x longest prefix) instead of
-    keys x prefixes; the answer is joined back on the key.
+    Each key is expanded into its own prefixes up to the longest prefix length in the table
+    and equi-joined, so the cost is (keys x longest prefix) instead of keys x prefixes. The
+    expansion stays in the key's partition, so picking the longest match needs no shuffle.
     """
     table = prefixes.select(F.col(prefix).alias("_prefix"), F.col(value).alias("_value")).distinct()
     longest = table.agg(F.max(F.length("_prefix"))).scalar()
     k = F.col(key)
     upto = F.least(F.length(k), F.coalesce(longest, F.lit(0)))
     lengths = F.when(upto >= 1, F.sequence(F.lit(1), upto)).otherwise(F.array().cast("array<int>"))
-    distinct_keys = keys.select(key).distinct()
-    candidates = distinct_keys.select(key, F.explode(lengths).alias("_len")).withColumn(
+    candidates = keys.select("*", F.explode_outer(lengths).alias("_len")).withColumn(
         "_prefix", F.substring(k, F.lit(1), F.col("_len"))
     )
-    matched = (
-        candidates.join(broadcast_if_small(table, max_broadcast_rows), "_prefix")
-        .groupBy(key)
-        .agg(F.max_by("_value", "_len").alias(value))
+    matched = candidates.join(broadcast_if_small(table, max_broadcast_rows), "_prefix", "left")
+    found = F.col("_value").isNotNull()
+    others = [c for c in keys.columns if c != key]
+    return matched.groupBy(key).agg(
+        *[F.first(c).alias(c) for c in others],
+        F.max_by(F.when(found, F.col("_value")), F.when(found, F.col("_len"))).alias(value),
     )
-    return keys.join(matched, key, "left")
 
 
 def prefix_totals(

@@ -108,7 +108,7 @@ def approx_listeners_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_artists_with_names_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most played artists after alias resolution, with their sorted names."""
     data = listening_data(spark, data_dir)
-    totals = rec.item_popularity(data.resolved).select("artist", "total_plays")
+    totals = rec.popularity_totals(data.resolved).select("artist", F.col("popularity").alias("total_plays"))
     top = top_k(totals, k, [F.desc("total_plays"), F.asc("artist")])
     return rec.with_names(top, data.names).select("rank", "artist", "total_plays", "names")
 
