@@ -123,3 +123,10 @@ def test_class_metrics_equal_spark_evaluator(spark, data_root):
         for metric, field in (("accuracy", "accuracy"), ("weightedFMeasure", "weighted_f1")):
             value = MulticlassClassificationEvaluator(metricName=metric).evaluate(part)
             assert abs(value - ours[side][field]) < 1e-9
+
+
+def test_tokens_match_tokenizer_on_odd_docs(spark, data_root):
+    docs = text_models.labeled_docs(spark, os.path.join(data_root, "odd"))
+    ours = {r.doc_id: r.words for r in text_models.tokenize(docs).collect()}
+    ml = Tokenizer(inputCol="text", outputCol="w").transform(docs.filter("text IS NOT NULL")).collect()
+    assert ml and all(ours[r.doc_id] == r.w for r in ml)
