@@ -26,7 +26,13 @@ def per_file_means(files: DataFrame, key_cols: list[str]) -> DataFrame:
         "path", *key_cols, F.explode(F.split(F.col("value"), r"\s+", -1)).alias("piece")
     ).filter(F.col("piece") != "")
     return (
-        pieces.withColumn("x", F.col("piece").cast("double"))
+        pieces.withColumn(
+            "x",
+            F.when(
+                F.col("piece").try_cast("double").isNull(),
+                F.raise_error(F.concat(F.lit("not a number in "), F.col("path"), F.lit(": "), F.col("piece"))),
+            ).otherwise(F.col("piece").try_cast("double")),
+        )
         .groupBy("path", *key_cols)
         .agg(F.count(F.lit(1)).alias("n_values"), F.avg("x").alias("mean_value"))
     )

@@ -133,3 +133,15 @@ def test_model_scoring_still_works_after_token_dump(spark, scratch):
     data = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)
     scored = LogisticRegression(maxIter=5).fit(data).transform(data)
     assert stats.binary_auc(scored.withColumn("p", F.col("prediction")), "p", F.col("label") == 1.0).first().positives == 10
+
+
+def test_per_file_means_and_bad_piece(spark):
+    files = spark.createDataFrame(
+        [("f1", "1 2 3\n\n1 2 3\n1 1 1", "a"), ("f2", "  \n", "b"), ("f3", "4\t5.5e0", "c")],
+        "path string, value string, key string",
+    )
+    got = {r.key: (r.n_values, r.mean_value) for r in events.per_file_means(files, ["key"]).collect()}
+    assert got == {"a": (9, 15 / 9), "c": (2, 4.75)}
+    bad = spark.createDataFrame([("f", "1 x 2", "k")], "path string, value string, key string")
+    with pytest.raises(Exception):
+        events.per_file_means(bad, ["key"]).collect()
