@@ -340,14 +340,18 @@ def factor_table(model: ALSModel) -> DataFrame:
     return users.unionByName(items)
 
 
-def recommend_top_n(model: ALSModel, n: int = 5, users: DataFrame | None = None, margin: int = 20) -> DataFrame:
-    """Top ``n`` artists per user by predicted preference, played artists included.
+def recommend_top_n(model: ALSModel, n: int = 5, users: DataFrame | None = None, margin: int = 0) -> DataFrame:
+    """Top ``n`` artists per user by predicted preference, played artists included; equal
+    scores are ordered by artist id.
 
     Spark scores users against all items block by block and keeps a bounded top list per
-    user. ``margin`` extra candidates are kept so that equal scores can be re-ordered by
-    artist id before the cut.
+    user, choosing among equal scores arbitrarily. Equal scores come from artists with
+    identical factor vectors, so the candidate list is widened by the size of the largest
+    such group (one small aggregate over the item factors): every tied group that reaches the
+    cut is then complete, and re-ordering by (score desc, artist asc) gives the exact cut.
     """
-    k = n + margin
+    largest_tie = model.itemFactors.groupBy("features").count().agg(F.max("count")).first()[0] or 1
+    k = n + max(margin, int(largest_tie) - 1)
     recs = model.recommendForAllUsers(k) if users is None else model.recommendForUserSubset(users, k)
     flat = recs.select("user", F.inline("recommendations")).select(
         "user", "artist", F.col("rating").alias("score")

@@ -194,3 +194,15 @@ def test_factor_preference_for_busiest_artist(spark, sf_small):
 def test_play_pairs_ignore_extra_fields(spark):
     df = spark.createDataFrame([("1 2 3",), ("4 5",), ("6 7 x y",), ("a 1 2",)], "line string")
     assert sorted(tuple(r) for r in parse.play_pairs(df).collect()) == [(1, 2), (4, 5), (6, 7)]
+
+
+def test_top_n_orders_tied_artists_by_id(spark):
+    # Made-up plays: user 1 plays artists 30..39 once each, so those artists have identical
+    # rating columns, identical factors and equal scores for every user.
+    rows = [(1, a, 1) for a in range(39, 29, -1)]
+    rows += [(u, a, 1 + (u * a) % 3) for u in range(2, 12) for a in range(1, 8)]
+    plays = spark.createDataFrame(rows, "user int, artist int, count int")
+    model = rec.fit_factors(plays)
+    recs = rec.recommend_top_n(model, 5).filter("user = 1").orderBy("rank").collect()
+    tied = [r.artist for r in recs if r.artist >= 30]
+    assert tied == [30, 31, 32, 33, 34]
