@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 
 def link_weights(links: DataFrame, src: str = "src_page", dst: str = "dst_page") -> DataFrame:
     """Share of a page's rank that flows along each distinct link: repeats / out-degree.
@@ -55,6 +57,7 @@ def pagerank(
     and a lost executor only recomputes the last few rounds.
     """
     base = 1.0 - damping
+    checkpoint_root(links.sparkSession)
     weights = link_weights(links, src, dst).repartition("src").checkpoint()
     if keep_unlinked:
         pages = (

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.relational import broadcast_if_small, dense_index, rank_within_groups, top_k_per_group
 from quarry.operators.stats import prefix_sums
+from quarry.session import checkpoint_root
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -135,6 +136,7 @@ def sample_negatives(
     draw window; accepted draws are ranked in blocks so no user is held in one task. Each
     round's state is checkpointed to keep the plan small.
     """
+    checkpoint_root(test.sparkSession)
     positives = test.select("user", "artist").distinct()
     index = dense_index(items, "artist", "idx").checkpoint()
     n_items = index.count()

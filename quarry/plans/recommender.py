@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.hashing import seeded_fraction
 from quarry.operators import recommend as rec
 from quarry.operators.relational import broadcast_if_small, top_k
-from quarry.session import fresh_dir, read_table
+from quarry.session import checkpoint_root, fresh_dir, read_table
 from quarry.sources import plays as parse
 from quarry.sources.sinks import write_table
 
@@ -201,6 +201,7 @@ def artist_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight factor-model settings and the popularity baseline ranked by mean per-user AUC,
     on one checkpointed split and one shared set of negatives."""
+    checkpoint_root(spark)
     data = listening_data(spark, data_dir)
     resolved = data.resolved.withColumn("is_train", seeded_fraction(F.col("line"), SEED) < TRAIN_FRACTION)
     resolved = resolved.select("user", "artist", "count", "is_train").checkpoint()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage or write intermediate tables put them here, so they survive the
     loss of an executor. The folder comes from ``spark.checkpoint.dir`` (or a folder set with
-    ``SparkContext.setCheckpointDir``); there is deliberately no machine-local fallback.
+    ``SparkContext.setCheckpointDir``). Only a local-mode session without one gets a fresh
+    temporary folder; on a cluster a missing setting is an error, never a machine-local path.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -21,6 +23,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own temporary folder is reachable by every task.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
     )
