@@ -22,13 +22,23 @@ from quarry.session import fresh_dir, read_table
 
 LENGTH = 200
 #: Strings that may share an anchor, then the widths of the cells that open ones are cut into.
-REACH, CELLS = 128, (16, 1)
+REACH, CELLS = 160, (16, 1)
 ANCHOR = LENGTH - REACH + 1
 
 _draw = np.random.default_rng(11)
 BYTES = _draw.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = int(_draw.integers(2**61, 2**62)) * 2 + 1
-ROWS = "id long, at long, low long, high long, core long, whole long"
+ROWS = "id long, place long, core long, whole long"
+
+
+def pack(at: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """One number for an anchor and its strings' starts, which lie less than 256 bytes apart."""
+    return low << 16 | (at - low) << 8 | (high - low)
+
+
+def unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    low = place >> 16
+    return low + (place >> 8 & 255), low, low + (place & 255)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -104,15 +114,15 @@ def cells(text: bytes, start: int, at: int, low: int, high: int, width: int, pow
 
 def settle(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows whose strings all repeat, and one row of every kind that must be looked at closer."""
-    kinds = rows.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "at", "low", "high")).alias("one"))
+    kinds = rows.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "place")).alias("one"))
     several = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("core")
     repeated = rows.join(kinds.filter("n > 1").select("core", "whole"), ["core", "whole"], "left_semi")
-    return repeated.select("id", "low", "high"), kinds.join(several, "core").select("one.*")
+    return repeated.select("id", "place"), kinds.join(several, "core").select("one.*")
 
 
 def repeated_spans(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``id, low, high``: strings of ``LENGTH`` bytes that start at ``low`` to ``high`` of document
-    ``id`` and occur more than once in the collection."""
+    """``id, place``: strings of ``LENGTH`` bytes that start at the places packed in ``place`` of
+    document ``id`` and occur more than once in the collection."""
     spark = documents.sparkSession
     plain = documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
 
@@ -121,40 +131,48 @@ def repeated_spans(documents: DataFrame, text: str = "text", key: str = "doc_id"
         for part in parts:
             found = [anchors(bytes(t or b""), powers) for t in part["text"]]
             if found:
-                columns = [np.concatenate(c) for c in zip(*found)]
+                at, low, high, core, whole = (np.concatenate(c) for c in zip(*found))
                 ids = np.repeat(part["id"].to_numpy(), [len(f[0]) for f in found])
-                yield pd.DataFrame(dict(zip(["id", "at", "low", "high", "core", "whole"], [ids, *columns])))
+                yield pd.DataFrame({"id": ids, "place": pack(at, low, high), "core": core, "whole": whole})
 
     def written(rows: DataFrame, schema: str) -> DataFrame:
         folder = fresh_dir(spark, "repeats")
         rows.write.parquet(folder)
         return spark.read.schema(schema).parquet(folder)
 
-    def cut_out(text: pd.Series, low: pd.Series, high: pd.Series) -> pd.Series:
+    def not_unique(rows: DataFrame) -> DataFrame:
+        rows = written(rows, ROWS)
+        several = rows.groupBy("core").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("core")
+        return written(rows.join(several, "core", "left_semi").select("id", "place", "core", "whole"), ROWS)
+
+    def cut_out(text: pd.Series, place: pd.Series) -> pd.Series:
+        _, low, high = unpack(place.to_numpy())
         return pd.Series([bytes(t)[a : b + LENGTH] for t, a, b in zip(text, low, high)], dtype=object)
 
-    repeated, unsettled = settle(written(plain.mapInPandas(find, ROWS), ROWS))
-    spans = [written(repeated, "id long, low long, high long")]
-    around = unsettled.join(plain, "id").select("id", "at", "low", "high", F.pandas_udf(cut_out, "binary")("text", "low", "high").alias("bytes"))
-    around = written(around, "id long, at long, low long, high long, bytes binary")
-    now = around.withColumn("start", F.col("low"))
+    repeated, unsettled = settle(not_unique(plain.mapInPandas(find, ROWS)))
+    spans = [written(repeated, "id long, place long")]
+    # The strings' bytes are cut out once; an anchor keeps its position, by which they are found again.
+    anchor = F.shiftright("place", 16) + F.shiftright("place", 8).bitwiseAND(255)
+    around = unsettled.join(plain, "id").select("id", "place", anchor.alias("at"), F.pandas_udf(cut_out, "binary")("text", "place").alias("bytes"))
+    around = written(around, "id long, place long, at long, bytes binary")
+    now = around.withColumn("start", F.shiftright("place", 16))
     for width in CELLS:
         def narrow(parts: Iterator[pd.DataFrame], width=width) -> Iterator[pd.DataFrame]:
             powers = Powers()
             for part in parts:
-                found = [cells(bytes(r.bytes), r.start, r.at, r.low, r.high, width, powers) for r in part.itertuples()]
+                places = zip(part["bytes"], part["start"], *unpack(part["place"].to_numpy()), part["at"])
+                found = [cells(bytes(b), start, at, low, high, width, powers) for b, start, _, low, high, at in places]
                 if found:
                     low, high, core, whole = (np.concatenate(c) for c in zip(*found))
                     times = [len(f[0]) for f in found]
-                    yield pd.DataFrame({
-                        "id": np.repeat(part["id"].to_numpy(), times), "at": np.repeat(part["at"].to_numpy(), times),
-                        "low": low, "high": high, "core": core, "whole": whole,
-                    })
+                    at = np.repeat(part["at"].to_numpy(), times)
+                    yield pd.DataFrame({"id": np.repeat(part["id"].to_numpy(), times), "place": pack(at, low, high), "core": core, "whole": whole})
 
-        repeated, unsettled = settle(written(now.mapInPandas(narrow, ROWS), ROWS))
-        spans.append(written(repeated, "id long, low long, high long"))
+        repeated, unsettled = settle(not_unique(now.mapInPandas(narrow, ROWS)))
+        spans.append(written(repeated, "id long, place long"))
         if width > 1:
-            now = unsettled.join(around.select("id", "at", F.col("low").alias("start"), "bytes"), ["id", "at"])
+            start = F.shiftright("place", 16).alias("start")
+            now = unsettled.withColumn("at", anchor).join(around.select("id", "at", start, "bytes"), ["id", "at"])
     found = spans[0]
     for more in spans[1:]:
         found = found.union(more)
@@ -166,13 +184,13 @@ def cut_spans(text: bytes | None, spans) -> tuple[bytes, int, int]:
     text = bytes(text or b"")
     if spans is None or not len(spans):
         return text, 0, 0
+    _, lows, highs = unpack(np.unique(np.asarray(spans, np.int64)))
     kept, removed, runs, end = [], 0, 0, 0
-    start = None
-    for low, high in sorted((s["low"], s["high"] + LENGTH) for s in spans):
+    for low, high in sorted(zip(lows.tolist(), (highs + LENGTH).tolist())):
         high = min(high, len(text))
-        if start is None or low > end:
+        if not runs or low > end:
             kept.append(text[end:low])
-            runs, start = runs + 1, low
+            runs += 1
             removed += max(0, high - low)
             end = high
         elif high > end:
@@ -194,7 +212,7 @@ def remove_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id"
         rows = [(*cut_spans(t, s), len(t or b"")) for t, s in zip(texts, spans)]
         return pd.DataFrame(rows, columns=["text", "n_removed", "n_spans", "n_bytes"])
 
-    spans = repeated_spans(documents, text, key).groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("low", "high")).alias("_spans"))
+    spans = repeated_spans(documents, text, key).groupBy(F.col("id").alias("_id")).agg(F.collect_list("place").alias("_spans"))
     counts = ["n_bytes", "n_removed", "n_spans"]
     others = [c for c in documents.columns if c not in counts]
     joined = documents.select(others).join(spans, F.col(key) == F.col("_id"), "left")
