@@ -3,8 +3,10 @@
 Documents are sets of word shingles. Equal sets collapse first. Independent trees then branch the
 rest: a node picks two minwise tokens at random, and a document descends to the child that each of
 its two tokens names, so similar documents meet in many nodes and others soon part. Nodes branch
-until they are small; their members are compared exhaustively by sketch. What these comparisons
-connect is compared again on the full sets, and only confirmed links count.
+until they are small; their members are compared exhaustively by sketch. A large node compares its
+members with one of them, its leader. Those that nearly equal it go no deeper, since whatever
+resembles them also resembles the leader; so a large group of near copies does not branch on and on.
+What these comparisons connect is compared again on the full sets, and only confirmed links count.
 """
 
 from __future__ import annotations
@@ -21,9 +23,10 @@ from quarry.llm.components import connected_components, local_labels
 from quarry.session import checkpoint_root, read_table
 
 TOKENS = 64  # minwise tokens in a sketch
-TREES = 4
-NODE_SIZE = 100  # larger nodes branch on
-DEEPEST = 10  # ... down to this level; what is still together there is nearly equal
+TREES, FIRST_LEVEL = 4, 3  # every document starts in TREES * 2**FIRST_LEVEL nodes
+NODE_SIZE = 400  # larger nodes branch on
+DEEPEST = 12  # ... down to this level
+CLOSE = 0.9  # members of a large node that resemble its leader this much leave it
 BLOCK = 1_500  # documents compared on full sets at once
 REMEMBERED_WORDS = 300_000
 
@@ -143,38 +146,49 @@ def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
     """
     shared = similarity - 3.5 * (similarity * (1 - similarity) / TOKENS) ** 0.5
 
-    def grow(levels: int, roots: bool):
-        def descend(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for part in parts:
-                sketches, ids = read_sketches(part["sketch"]), part["id"].to_numpy()
-                if roots:
-                    nodes = [np.full(len(ids), t + 1, np.uint64) for t in range(TREES)]
-                else:
-                    nodes = [part["node"].to_numpy().view(np.uint64)]
-                for _ in range(levels):
-                    nodes = [child for node in nodes for child in branch(node, sketches)]
-                for node in nodes:
-                    yield pd.DataFrame({"node": node.view(np.int64), "id": ids})
-
-        return descend
-
-    rows = sets.select("id", "sketch").mapInPandas(grow(3, True), "node long, id long")
-    found, level = None, 3
+    least_shared = int(np.ceil(shared * TOKENS))
+    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def plant(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            sketches, ids = read_sketches(part["sketch"]), part["id"].to_numpy()
+            nodes = [np.full(len(ids), t + 1, np.uint64) for t in range(TREES)]
+            for _ in range(FIRST_LEVEL):
+                nodes = [child for node in nodes for child in branch(node, sketches)]
+            for node in nodes:
+                yield pd.DataFrame({"node": node.view(np.int64), "id": ids})
+
+    def descend(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            sketches, ids = read_sketches(part["sketch"]), part["id"].to_numpy()
+            same = (sketches == read_sketches(part["leader_sketch"])).sum(axis=1)
+            alike = same >= least_shared
+            yield pd.DataFrame({"node": None, "id": ids[alike], "leader": part["leader"].to_numpy()[alike]})
+            apart = same < CLOSE * TOKENS
+            for child in branch(part["node"].to_numpy()[apart].view(np.uint64), sketches[apart]):
+                yield pd.DataFrame({"node": child.view(np.int64), "id": ids[apart], "leader": None})
+
+    sketches = sets.select("id", "sketch")
+    rows, level, found = sketches.mapInPandas(plant, "node long, id long").checkpoint(), FIRST_LEVEL, []
     while True:
-        rows = rows.distinct().checkpoint() if level > 3 else rows.checkpoint()
-        sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n")).filter("n >= 2").checkpoint()
+        sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min_by("id", F.xxhash64("id", "node")).alias("leader")).filter("n > 1").checkpoint()
         small = sizes if level >= DEEPEST else sizes.filter(F.col("n") <= NODE_SIZE)
-        members = rows.join(small.select("node"), "node").join(sets.select("id", "sketch"), "id")
-        links = (
-            members.repartition("node").sortWithinPartitions("node", "id")
-            .mapInPandas(alike_by_sketch(int(np.ceil(shared * TOKENS))), "a long, b long").distinct().checkpoint()
+        members = rows.join(small.select("node"), "node").join(sketches, "id")
+        found.append(
+            members.repartition(partitions, "node").sortWithinPartitions("node", "id")
+            .mapInPandas(alike_by_sketch(least_shared), "a long, b long").distinct().checkpoint()
         )
-        found = links if found is None else found.union(links)
-        large = sizes.filter(F.col("n") > NODE_SIZE)
+        large = sizes.filter(F.col("n") > NODE_SIZE).select("node", "leader")
         if level >= DEEPEST or not large.head(1):
-            return found.distinct()
-        rows = rows.join(large.select("node"), "node").join(sets.select("id", "sketch"), "id").mapInPandas(grow(1, False), "node long, id long")
-        level += 1
+            break
+        leaders = large.join(sketches.toDF("leader", "leader_sketch"), "leader")
+        both = rows.join(leaders, "node").join(sketches, "id").mapInPandas(descend, "node long, id long, leader long").checkpoint()
+        found.append(both.filter("node is null and id <> leader").select("id", "leader"))
+        rows, level = both.filter("node is not null").select("node", "id"), level + 1
+    links = found[0]
+    for more in found[1:]:
+        links = links.union(more)
+    return links.distinct()
 
 
 def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
@@ -225,11 +239,12 @@ def confirmed_links(members: DataFrame, percent: int) -> DataFrame:
     each compared with the first block; that joins most members of a group of near copies.
     Members outside the group's largest part are then compared with all others, block by block.
     """
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     placed = members.join(sizes, "group").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).checkpoint()
 
     def compare(rows: DataFrame) -> DataFrame:
-        rows = rows.select("group", "block", "id", "shingles").repartition("group", "block").sortWithinPartitions("group", "block", "id")
+        rows = rows.select("group", "block", "id", "shingles").repartition(partitions, "group", "block").sortWithinPartitions("group", "block", "id")
         return rows.mapInPandas(confirm_groups(percent), "a long, b long")
 
     everywhere = F.when(F.col("own") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
