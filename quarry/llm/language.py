@@ -42,6 +42,8 @@ def letter_ngrams(text: str) -> np.ndarray:
 
 def ranked_ngrams(grams: np.ndarray, weights: np.ndarray | None = None, size: int = PROFILE_SIZE) -> np.ndarray:
     """The ``size`` most frequent n-grams, most frequent first, ties by value."""
+    if not len(grams):
+        return grams
     if weights is None:
         grams = np.sort(grams)
         starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))

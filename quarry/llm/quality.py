@@ -142,7 +142,7 @@ def choose_cutoffs(
     strata = max(1, labelled.select(stratum).distinct().count())
     share, level = max_false_rejection / len(rules), error_level / (len(rules) * strata)
 
-    def pick(key, part: pd.DataFrame) -> pd.DataFrame:
+    def pick(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         good_at, bad_at = np.zeros(len(GRID) + 1), np.zeros(len(GRID) + 1)
         good_at[part["step"]], bad_at[part["step"]] = part["good"], part["bad"]
         n_good, n_bad = good_at.sum(), max(1.0, bad_at.sum())

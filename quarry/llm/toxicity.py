@@ -22,6 +22,8 @@ from quarry.session import checkpoint_root, read_table
 #: Labelled texts used for training: those with the smallest hashes of their id.
 TRAINING_TEXTS = 20_000
 WORDS_PER_CATEGORY = 1_000
+#: Least chi-squared statistic of a telling word: chance alone exceeds it once in a million words.
+LEAST_DEPARTURE = 24.0
 FOLDS = 3
 
 
@@ -75,8 +77,8 @@ def telling_words(sample: DataFrame, categories: Sequence[str], per_category: in
     chosen: set[str] = set()
     for c in categories:
         expected = F.col("n") * F.lit(totals[c] / totals["n"])
-        apart = (F.col(c) - expected) ** 2 / (expected * (1 - F.col("n") / F.lit(totals["n"] + 1)))
-        chosen |= {r["word"] for r in words.orderBy(F.desc(apart), "word").limit(per_category).collect()}
+        apart = F.try_divide((F.col(c) - expected) ** 2, expected * (1 - F.col("n") / F.lit(totals["n"] + 1)))
+        chosen |= {r["word"] for r in words.filter(apart >= LEAST_DEPARTURE).orderBy(F.desc(apart), "word").limit(per_category).collect()}
     return sorted(chosen)
 
 
@@ -126,10 +128,11 @@ def training_texts(documents: DataFrame, labels: DataFrame, limit: int = TRAININ
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, cutoff: float = 0.5) -> DataFrame:
+def score_toxicity(documents: DataFrame, labels: DataFrame, cutoff: float = 0.25) -> DataFrame:
     """Every document with ``p_junk``, ``p_toxic`` and ``toxic`` (p_toxic above ``cutoff``).
 
-    All columns of ``documents`` stay, but for those three names, which are replaced. A null or
+    Toxic texts are a small part of the labels, which holds probabilities down; the default cutoff
+    lies well above those of clean held-out texts. All columns of ``documents`` stay, but for those three names, which are replaced. A null or
     empty text holds no telling word and is not toxic unless most such labelled texts are.
     """
     chain = fit_chain(training_texts(documents, labels), ["junk", "toxic"])
