@@ -32,36 +32,34 @@ def java_string_hash(value: Column) -> Column:
     return F.when(unsigned >= _TWO_31, unsigned - _TWO_32).otherwise(unsigned).cast("int")
 
 
-def _murmur3_x86_32(data: bytes, seed: int) -> int:
-    """Standard 32-bit MurmurHash3 (x86 variant) of ``data``, returned as a signed int."""
-    c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
-    h = seed & mask
-    n = len(data)
-    body = n - n % 4
-    for i in range(0, body, 4):
-        k = int.from_bytes(data[i : i + 4], "little")
-        k = (k * c1) & mask
-        k = ((k << 15) | (k >> 17)) & mask
-        k = (k * c2) & mask
-        h ^= k
-        h = ((h << 13) | (h >> 19)) & mask
-        h = (h * 5 + 0xE6546B64) & mask
-    k = 0
-    tail = data[body:]
-    for j in range(len(tail) - 1, -1, -1):
-        k = (k << 8) | tail[j]
-    if tail:
-        k = (k * c1) & mask
-        k = ((k << 15) | (k >> 17)) & mask
-        k = (k * c2) & mask
-        h ^= k
-    h ^= n
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & mask
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & mask
-    h ^= h >> 16
-    return h - _TWO_32 if h >= _TWO_31 else h
+def _scramble(k: np.ndarray) -> np.ndarray:
+    k = k * np.uint32(0xCC9E2D51)
+    return (k << np.uint32(15) | k >> np.uint32(17)) * np.uint32(0x1B873593)
+
+
+def murmur3_32(terms: list[bytes], seed: int) -> np.ndarray:
+    """Standard 32-bit MurmurHash3 (x86 variant) of every term, as signed integers.
+
+    Terms of equal length are hashed together, four bytes of all of them at a time.
+    """
+    out = np.zeros(len(terms), np.uint32)
+    lengths = np.fromiter(map(len, terms), np.int64, len(terms))
+    for n in np.unique(lengths).tolist():
+        at = np.flatnonzero(lengths == n)
+        data = np.zeros((len(at), n + -n % 4), np.uint8)
+        data[:, :n] = np.frombuffer(b"".join([terms[i] for i in at]), np.uint8).reshape(len(at), n)
+        words = data.view("<u4") if n else np.zeros((len(at), 0), np.uint32)
+        h = np.full(len(at), seed, np.uint32)
+        for i in range(n // 4):
+            h = h ^ _scramble(words[:, i])
+            h = (h << np.uint32(13) | h >> np.uint32(19)) * np.uint32(5) + np.uint32(0xE6546B64)
+        if n % 4:
+            h = h ^ _scramble(words[:, -1])
+        h = h ^ np.uint32(n)
+        h = (h ^ h >> np.uint32(16)) * np.uint32(0x85EBCA6B)
+        h = (h ^ h >> np.uint32(13)) * np.uint32(0xC2B2AE35)
+        out[at] = h ^ h >> np.uint32(16)
+    return out.view(np.int32)
 
 
 def murmur3_slot(token: Column, num_slots: int, seed: int = 42) -> Column:
@@ -73,11 +71,7 @@ def murmur3_slot(token: Column, num_slots: int, seed: int = 42) -> Column:
 
     @F.pandas_udf("int")
     def _slot(tokens: pd.Series) -> pd.Series:
-        out = np.fromiter(
-            (_murmur3_x86_32(t.encode("utf-8"), seed) % num_slots for t in tokens),
-            dtype=np.int64,
-            count=len(tokens),
-        )
-        return pd.Series(out, dtype="int32")
+        hashes = murmur3_32([t.encode() for t in tokens], seed).astype(np.int64)
+        return pd.Series(hashes % num_slots, dtype="int32")
 
     return _slot(token)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters at or below U+0020: the set a classic String.trim() removes from both ends.
-_CONTROL_OR_SPACE_ENDS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CONTROL_OR_SPACE_ENDS = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def space_tokens(line: Column) -> Column:
@@ -52,7 +52,7 @@ def strict_int(value: Column) -> Column:
 
     Returns NULL for blanks, signs other than ``-``, decimals and out-of-range values.
     """
-    return F.when(value.rlike(r"^-?[0-9]+$"), value.try_cast("int"))
+    return F.when(value.rlike(r"\A-?[0-9]+\z"), value.try_cast("int"))
 
 
 def whitespace_tokens_lower(text: Column) -> Column:
@@ -63,7 +63,7 @@ def whitespace_tokens_lower(text: Column) -> Column:
     doubled whitespace gives an empty token and an empty text gives one empty token.
     """
     lowered = F.lower(text)
-    stripped = F.regexp_replace(lowered, r"[ \t\n\x0B\f\r]+$", "")
+    stripped = F.regexp_replace(lowered, r"[ \t\n\x0B\f\r]+\z", "")
     return (
         F.when(text.isNull(), F.lit(None).cast("array<string>"))
         .when(lowered == "", F.array(F.lit("")))

@@ -6,7 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+
+#: What Spark's JSON parser accepts beyond the standard unless told otherwise.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -84,12 +87,14 @@ def parse_json_tolerant(df: DataFrame, column: str, schema: StructType) -> DataF
     parsed = F.from_json(
         F.col(column),
         probe,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"},
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", **STRICT_JSON},
     )
+    # A parser stops after the first value; in brackets, anything that follows it shows.
+    listed = F.from_json(F.concat(F.lit("["), F.col(column), F.lit("]")), ArrayType(MapType(StringType(), StringType())), STRICT_JSON)
     is_object = F.col(column).rlike(r"(?s)^\s*\{.*\}\s*$")
     return (
         df.withColumn("json", parsed)
-        .filter(F.col(column).isNotNull() & is_object)
+        .filter(F.col(column).isNotNull() & is_object & (F.size(listed) == 1))
         .filter(F.col("json").isNotNull() & F.col("json._corrupt").isNull())
         .withColumn("json", F.struct(*[F.col(f"json.{f.name}").alias(f.name) for f in schema.fields]))
     )

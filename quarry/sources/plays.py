@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import strict_int, trim_control
 
-_PLAY_LINE = r"^-?[0-9]+ -?[0-9]+ -?[0-9]+$"
+_PLAY_LINE = r"\A-?[0-9]+ -?[0-9]+ -?[0-9]+\z"
 
 
 def play_fields(line: Column) -> tuple[Column, Column, Column]:
