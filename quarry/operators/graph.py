@@ -58,7 +58,7 @@ def pagerank(
     """
     base = 1.0 - damping
     checkpoint_root(links.sparkSession)
-    weights = link_weights(links, src, dst).repartition("src").checkpoint()
+    weights = link_weights(links, src, dst).checkpoint()
     if keep_unlinked:
         pages = (
             links.select(F.col(src).alias("page"))
@@ -81,3 +81,30 @@ def pagerank(
         if checkpoint_every and i % checkpoint_every == 0 and i < rounds:
             ranks = ranks.checkpoint()
     return ranks
+
+
+def pagerank_convergence(
+    links: DataFrame, path: str, rounds: int = 10, damping: float = 0.85, src: str = "src_page", dst: str = "dst_page"
+) -> DataFrame:
+    """One row per round of :func:`pagerank`: ``round, pages, total_rank, largest_change``.
+
+    The change is the largest difference between a page's rank after and before the round, a
+    missing rank counting as 0. Every round's ranks are written to ``path`` (``round, page, rank``)
+    and the next round reads them there.
+    """
+    spark = links.sparkSession
+    checkpoint_root(spark)
+    weights = link_weights(links, src, dst).checkpoint()
+    before = weights.select(F.col("src").alias("page")).distinct().withColumn("rank", F.lit(1.0))
+    report = None
+    for i in range(1, rounds + 1):
+        got = incoming(weights, before)
+        got.select("page", (F.lit(1.0 - damping) + F.lit(damping) * F.col("incoming")).alias("rank")).write.parquet(f"{path}/round={i}")
+        ranks = spark.read.schema("page long, rank double").parquet(f"{path}/round={i}")
+        change = F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("_old", F.lit(0.0)))
+        row = ranks.join(before.select("page", F.col("rank").alias("_old")), "page", "full").agg(
+            F.lit(i).alias("round"), F.count("rank").alias("pages"), F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total_rank"),
+            F.coalesce(F.max(change), F.lit(0.0)).alias("largest_change"),
+        )
+        report, before = row if report is None else report.union(row), ranks
+    return report

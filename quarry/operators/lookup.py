@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import java_string_hash
 from quarry.functions.url import url_host
-from quarry.operators.relational import broadcast_if_small
 
 
 def longest_prefix_match(
@@ -21,12 +20,11 @@ def longest_prefix_match(
     prefixes: DataFrame,
     prefix: str = "prefix",
     value: str = "country",
-    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Attach to each row of ``keys`` (which holds every key once) the ``value`` of the
     longest ``prefix`` its key starts with (exact, case-sensitive), or NULL.
 
-    Each key is expanded into its own prefixes up to the longest prefix length in the table
+    Each key is expanded into its own prefixes, the empty one included, up to the longest prefix length in the table
     and equi-joined, so the cost is (keys x longest prefix) instead of keys x prefixes. The
     expansion stays in the key's partition, so picking the longest match needs no shuffle.
     """
@@ -34,11 +32,11 @@ def longest_prefix_match(
     longest = table.agg(F.max(F.length("_prefix"))).scalar()
     k = F.col(key)
     upto = F.least(F.length(k), F.coalesce(longest, F.lit(0)))
-    lengths = F.when(upto >= 1, F.sequence(F.lit(1), upto)).otherwise(F.array().cast("array<int>"))
+    lengths = F.when(upto >= 0, F.sequence(F.lit(0), upto)).otherwise(F.array().cast("array<int>"))
     candidates = keys.select("*", F.explode_outer(lengths).alias("_len")).withColumn(
         "_prefix", F.substring(k, F.lit(1), F.col("_len"))
     )
-    matched = candidates.join(broadcast_if_small(table, max_broadcast_rows), "_prefix", "left")
+    matched = candidates.join(table, "_prefix", "left")
     found = F.col("_value").isNotNull()
     others = [c for c in keys.columns if c != key]
     return matched.groupBy(key).agg(

@@ -88,7 +88,3 @@ def tree_importances(spark: SparkSession, model: DecisionTreeClassificationModel
     df = spark.createDataFrame(rows, "feature string, importance double")
     order = Window.orderBy(F.desc("importance"), F.desc("feature"))
     return df.select(F.row_number().over(order).cast("int").alias("rank"), "feature", "importance")
-
-
-def fitted_stage(model: PipelineModel, kind: type):
-    return next(s for s in model.stages if isinstance(s, kind))

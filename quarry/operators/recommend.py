@@ -16,23 +16,21 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import broadcast_if_small, dense_index, rank_within_groups, top_k_per_group
+from quarry.operators.relational import dense_index, rank_within_groups, top_k, top_k_per_group
 from quarry.operators.stats import prefix_sums
 from quarry.session import checkpoint_root
 
 Scorer = Callable[[DataFrame], DataFrame]
 
 
-def resolve_aliases(plays: DataFrame, aliases: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def resolve_aliases(plays: DataFrame, aliases: DataFrame) -> DataFrame:
     """Replace each artist id that has an alias by its target, one hop, keeping every row.
 
     Chains are not followed and rows that end up with the same (user, artist) are not merged.
-    The alias table is broadcast only when its size check passes; otherwise the join shuffles
-    and adaptive execution splits the partition of a hot artist.
+    Spark picks the join by the alias table's size; where it shuffles, adaptive execution splits
+    the partition of a hot artist.
     """
-    table = broadcast_if_small(
-        aliases.select(F.col("bad_id").alias("_bad"), F.col("good_id").alias("_good")), max_broadcast_rows
-    )
+    table = aliases.select(F.col("bad_id").alias("_bad"), F.col("good_id").alias("_good"))
     joined = plays.join(table, plays["artist"] == table["_bad"], "left")
     resolved = F.coalesce(F.col("_good"), F.col("artist")).alias("artist")
     return joined.select(*[resolved if c == "artist" else F.col(c) for c in plays.columns])
@@ -53,14 +51,34 @@ def item_popularity(plays: DataFrame) -> DataFrame:
     )
 
 
-def approx_listeners(plays: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Play rows and an approximate distinct-user count per artist (HyperLogLog++)."""
+def approx_listeners(plays: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """Play rows and an approximate distinct-user count per artist.
+
+    The sketch of an artist with few listeners stays small; a full one has
+    ``2 ** log2_registers`` registers and a standard error of about 0.8%.
+    """
     return plays.groupBy("artist").agg(
         F.count(F.lit(1)).alias("play_rows"),
-        F.approx_count_distinct("user", rsd).alias("listeners"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user", F.lit(log2_registers))).alias("listeners"),
     )
 
 
+def most_played_artist(plays: DataFrame) -> DataFrame:
+    """One row: the artist with the most play rows, ties to the lowest id."""
+    counts = plays.groupBy("artist").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.orderBy(F.desc("rows"), F.asc("artist")).limit(1).select("artist")
+
+
+def played_together(plays: DataFrame, given: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` other artists that share the most users with the ``given`` artist (one row),
+    ties to the lowest id: ``rank, artist, shared_users``. No pairs of artists are formed."""
+    pairs = plays.select("user", "artist").distinct()
+    fans = pairs.join(given, "artist", "left_semi").select("user")
+    shared = pairs.join(fans, "user", "left_semi").join(given, "artist", "left_anti")
+    counts = shared.groupBy("artist").agg(F.count(F.lit(1)).alias("shared_users"))
+    return top_k(counts, k, [F.desc("shared_users"), F.asc("artist")])
+
+
 def most_active_user(plays: DataFrame) -> DataFrame:
     """One row: the user with the most play rows, ties to the lowest id."""
     counts = plays.groupBy("user").agg(F.count(F.lit(1)).alias("rows"))
@@ -69,7 +87,7 @@ def most_active_user(plays: DataFrame) -> DataFrame:
 
 def names_by_id(names: DataFrame, ids: DataFrame) -> DataFrame:
     """Sorted distinct names of each id in ``ids`` (usually a short ranked list)."""
-    wanted = broadcast_if_small(ids.select(F.col("artist").alias("id")).distinct())
+    wanted = ids.select(F.col("artist").alias("id")).distinct()
     return (
         names.join(wanted, "id", "left_semi")
         .groupBy("id")
@@ -123,7 +141,6 @@ def sample_negatives(
     items: DataFrame,
     seed: int = 42,
     first_draws: int = 16,
-    max_rounds: int = 64,
     chunk: int = 65536,
 ) -> DataFrame:
     """Per user, uniform draws with replacement over ``items`` that reject the user's test
@@ -137,7 +154,7 @@ def sample_negatives(
     round's state is checkpointed to keep the plan small.
     """
     checkpoint_root(test.sparkSession)
-    positives = test.select("user", "artist").distinct()
+    positives = test.select("user", "artist").distinct().checkpoint()
     index = dense_index(items, "artist", "idx").checkpoint()
     n_items = index.count()
     if n_items == 0:
@@ -151,7 +168,7 @@ def sample_negatives(
         F.least(F.lit(n_items), F.col("need") * 2 + first_draws).cast("long").alias("hi"),
     ).checkpoint()
     kept_rounds: list[DataFrame] = []
-    for _ in range(max_rounds):
+    while True:
         active = state.filter((F.col("got") < F.col("need")) & (F.col("lo") < F.col("hi")))
         # Cut each user's draw range into chunks spread over tasks, so one very active user
         # does not generate all of its draws in a single task.
@@ -313,18 +330,16 @@ class FactorSettings:
     seed: int = 42
 
 
-def fit_factors(plays: DataFrame, settings: FactorSettings = FactorSettings(), cold_start: str = "nan") -> ALSModel:
-    """Implicit-feedback matrix factorisation on (user, artist, count).
-
-    Spark's ALS shuffles factor blocks between iterations; with a checkpoint folder set it
-    also truncates lineage every ``checkpointInterval`` iterations.
-    """
-    als = ALS(
+def factor_estimator(settings: FactorSettings, blocks: int, cold_start: str = "nan") -> ALS:
+    """The estimator for (user, artist, count), with users and artists cut into ``blocks`` each."""
+    return ALS(
         rank=settings.rank,
         regParam=settings.reg,
         alpha=settings.alpha,
         maxIter=settings.max_iter,
         seed=settings.seed,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         implicitPrefs=True,
         userCol="user",
         itemCol="artist",
@@ -332,6 +347,18 @@ def fit_factors(plays: DataFrame, settings: FactorSettings = FactorSettings(), c
         coldStartStrategy=cold_start,
         checkpointInterval=5,
     )
+
+
+def fit_factors(
+    plays: DataFrame, settings: FactorSettings = FactorSettings(), cold_start: str = "nan", blocks: int | None = None
+) -> ALSModel:
+    """Implicit-feedback matrix factorisation on (user, artist, count).
+
+    Spark's ALS shuffles factor blocks between iterations; with a checkpoint folder set it
+    also truncates lineage every ``checkpointInterval`` iterations. ``blocks`` sets how many tasks
+    each step has; by default as many as the cluster runs at once.
+    """
+    als = factor_estimator(settings, blocks or plays.sparkSession.sparkContext.defaultParallelism, cold_start)
     return als.fit(plays.select("user", "artist", F.col("count").cast("float").alias("count")))
 
 
@@ -342,22 +369,21 @@ def factor_table(model: ALSModel) -> DataFrame:
     return users.unionByName(items)
 
 
-def recommend_top_n(model: ALSModel, n: int = 5, users: DataFrame | None = None, margin: int = 0) -> DataFrame:
+def recommend_top_n(model: ALSModel, n: int = 5, users: DataFrame | None = None) -> DataFrame:
     """Top ``n`` artists per user by predicted preference, played artists included; equal
     scores are ordered by artist id.
 
     Spark scores users against all items block by block and keeps a bounded top list per
     user, choosing among equal scores arbitrarily. Equal scores come from artists with
-    identical factor vectors, so the candidate list is widened by the size of the largest
-    such group (one small aggregate over the item factors): every tied group that reaches the
-    cut is then complete, and re-ordering by (score desc, artist asc) gives the exact cut.
+    identical factor vectors, so each listed artist is replaced by the ``n`` lowest ids that share
+    its vector; cutting these by (score desc, artist asc) is exact and takes at most ``n * n``
+    rows a user, however many artists are alike.
     """
-    largest_tie = model.itemFactors.groupBy("features").count().agg(F.max("count")).first()[0] or 1
-    k = n + max(margin, int(largest_tie) - 1)
-    recs = model.recommendForAllUsers(k) if users is None else model.recommendForUserSubset(users, k)
-    flat = recs.select("user", F.inline("recommendations")).select(
-        "user", "artist", F.col("rating").alias("score")
-    )
+    recs = model.recommendForAllUsers(n) if users is None else model.recommendForUserSubset(users, n)
+    vectors = model.itemFactors.select(F.col("id").alias("artist"), "features")
+    twins = top_k_per_group(vectors, ["features"], n, [F.asc("artist")], rank_col="_twin").drop("_twin")
+    listed = recs.select("user", F.inline("recommendations")).join(vectors, "artist").drop("artist")
+    flat = listed.distinct().join(twins, "features").select("user", "artist", F.col("rating").alias("score"))
     return top_k_per_group(flat, ["user"], n, [F.desc("score"), F.asc("artist")]).select(
         "user", "rank", "artist", "score"
     )

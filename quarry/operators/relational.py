@@ -80,13 +80,6 @@ def hash_split_side(key: Column, train_fraction: float, seed: int = 42) -> Colum
     )
 
 
-def random_split(df: DataFrame, weights: Sequence[float], seed: int = 42) -> list[DataFrame]:
-    """Spark's seeded ``randomSplit``: rows are sampled independently, so the sides depend on
-    the input's partitioning; use :func:`hash_split` when the split must be repeatable
-    across runs and cluster layouts."""
-    return df.randomSplit(list(weights), seed)
-
-
 def hash_split(
     df: DataFrame, key: Column, train_fraction: float, seed: int = 42
 ) -> tuple[DataFrame, DataFrame]:
@@ -95,24 +88,15 @@ def hash_split(
     return df.filter(frac < train_fraction), df.filter(frac >= train_fraction)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Larger inputs are returned unmarked, so the
-    join falls back to a shuffle (where adaptive execution can still split skewed keys).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def dense_index(df: DataFrame, key: str, index_col: str = "idx", buckets: int = 64) -> DataFrame:
+def dense_index(df: DataFrame, key: str, index_col: str = "idx", buckets: int | None = None) -> DataFrame:
     """Number the distinct ``key`` values 0..n-1 in a repeatable order, without a global
     single-partition window.
 
-    Keys are spread over hash buckets; each bucket numbers its own keys, and bucket offsets
-    come from a table with one row per bucket.
+    Keys are spread over hash buckets (four per shuffle partition unless ``buckets`` is given);
+    each bucket numbers its own keys, and bucket offsets come from a table with one row per
+    bucket.
     """
+    buckets = buckets or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = df.select(key).distinct().withColumn(
         "_b", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     )
@@ -127,7 +111,7 @@ def dense_index(df: DataFrame, key: str, index_col: str = "idx", buckets: int =
     within = F.row_number().over(Window.partitionBy("_b").orderBy(key)) - 1
     return (
         keys.withColumn("_r", within)
-        .join(F.broadcast(offsets), "_b")
+        .join(offsets, "_b")
         .select(key, (F.col("_off") + F.col("_r")).cast("long").alias(index_col))
     )
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.ml import class_metrics, tree_importances
@@ -27,6 +27,16 @@ def feature_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in ("sample_id", "cover_type")]
 
 
+#: Class numbers run from 0 (never used) to 7.
+CLASSES = 8
+
+
+def every_class(probability: Column) -> Column:
+    """Probabilities for all classes: 0 for the highest ones if no training row has them."""
+    missing = F.greatest(F.lit(0), F.lit(CLASSES) - F.size(probability))
+    return F.concat(probability, F.array_repeat(F.lit(0.0), missing))
+
+
 @dataclass
 class TreeResult:
     model: DecisionTreeClassificationModel
@@ -55,7 +65,7 @@ def fit_cover_tree(samples: DataFrame, max_depth: int = 5, max_bins: int = 32) -
         "split",
         "label",
         F.col("prediction").cast("double").alias("prediction"),
-        vector_to_array(F.col("probability")).alias("probability"),
+        every_class(vector_to_array(F.col("probability"))).alias("probability"),
     )
     return TreeResult(model, features, predictions, model.toDebugString)
 
@@ -67,6 +77,9 @@ def run_cover_job(samples: DataFrame, verbose: bool = True) -> tuple[TreeResult,
         print(result.rules)
     metrics = class_metrics(result.predictions, by=["split"])
     importances = tree_importances(samples.sparkSession, result.model, result.features)
+    if verbose:
+        metrics.show()
+        importances.show(truncate=False)
     return result, metrics, importances
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from quarry.operators.relational import count_by
 from quarry.operators.stats import sigma_filter, summary_stats
 from quarry.session import read_table
-from quarry.sources.files import parse_json_tolerant, scan_whole_files
+from quarry.sources.files import parse_json_tolerant
 
 PROPS_SCHEMA = StructType([StructField("k", LongType(), True)])
 
@@ -41,8 +41,9 @@ def per_file_means(files: DataFrame, key_cols: list[str]) -> DataFrame:
 def mean_per_file(spark: SparkSession, path: str, key_col: str) -> DataFrame:
     """Read key-partitioned text files (``<key_col>=<value>/...``) whole and return
     ``key_col``, ``n_values`` and ``mean_value`` per file."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), "value", F.col(key_col).cast("string").alias(key_col)
+    # The declared type keeps keys as they are written: "01" is not 1.
+    files = spark.read.schema(f"value string, `{key_col}` string").text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"), "value", key_col
     )
     return per_file_means(files, [key_col]).select(key_col, "n_values", "mean_value")
 

@@ -136,6 +136,15 @@ def addresses_per_district(incidents: DataFrame, rsd: float = 0.01) -> DataFrame
 # ---- jobs over the incidents table -------------------------------------------------------
 
 
+def hour_profile(incidents: DataFrame) -> DataFrame:
+    """Incident rows per weekday (as stored, null as the empty string) and hour of day; rows
+    whose time is not a valid ``HH:mm`` have a null hour."""
+    hour = F.when(F.col("time").rlike(r"\A([01][0-9]|2[0-3]):[0-5][0-9]\z"), F.substring("time", 1, 2).cast("int"))
+    return incidents.groupBy(F.coalesce("dayofweek", F.lit("")).alias("dayofweek"), hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("incident_rows")
+    )
+
+
 def incidents_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_incidents(read_table(spark, data_dir, "incidents"))
 
@@ -168,6 +177,10 @@ def addresses_per_district_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return addresses_per_district(incidents_table(spark, data_dir))
 
 
+def hour_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hour_profile(read_table(spark, data_dir, "incidents"))
+
+
 def preview_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty incident rows, unchanged (NULLs stay NULL)."""
     return preview(read_table(spark, data_dir, "incidents").select(*INCIDENT_COLUMNS), 20)
@@ -180,6 +193,13 @@ def ingest_job(spark: SparkSession, csv_path: str) -> DataFrame:
 
 # ---- SQL statements of the same results --------------------------------------------------
 
+HOUR_PROFILE_SQL = """
+SELECT coalesce(dayofweek, '') AS dayofweek,
+       CASE WHEN regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]') THEN CAST(time[1:2] AS INT) END AS hour,
+       count(*) AS incident_rows
+FROM incidents GROUP BY 1, 2
+"""
+
 _CLEAN_SQL = "SELECT " + ", ".join(f"coalesce({c}, '') AS {c}" for c in INCIDENT_COLUMNS) + " FROM incidents"
 
 INCIDENT_TABLE_SQL = _CLEAN_SQL

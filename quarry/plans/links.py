@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.graph import link_contributions, pagerank
+from quarry.operators.graph import link_contributions, pagerank, pagerank_convergence
 from quarry.operators.lookup import host_buckets
 from quarry.session import fresh_dir, read_table
 from quarry.sources.sinks import pair_text, write_text_lines
@@ -36,6 +36,24 @@ def partition_urls_job(spark: SparkSession, data_dir: str, buckets: int = 8) ->
     return host_buckets(pages, "url", buckets).select("page_id", "url", "host", "bucket")
 
 
+def host_report(pages: DataFrame, buckets: int = 8) -> DataFrame:
+    """Pages per host, with the host's bucket; pages without a host share one row.
+
+    All pages of a bucket lie in one partition, where each host's are counted; repeated urls are
+    counted before they move.
+    """
+    placed = host_buckets(pages.groupBy("url").agg(F.count(F.lit(1)).alias("n")), "url", buckets)
+    return placed.groupBy("host", "bucket").agg(F.sum("n").alias("pages"))
+
+
+def host_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return host_report(read_table(spark, data_dir, "pages").select("url"))
+
+
+def pagerank_convergence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pagerank_convergence(read_table(spark, data_dir, "web_links"), fresh_dir(spark, "pagerank-rounds"))
+
+
 def _pagerank_sql(keep_unlinked: bool) -> str:
     deg = "deg AS (SELECT src_page, count(*) AS d FROM web_links GROUP BY src_page)"
     edges = "e AS (SELECT l.src_page, l.dst_page, 1.0 / deg.d AS w FROM web_links l JOIN deg USING (src_page))"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_fraction
 from quarry.operators import recommend as rec
-from quarry.operators.relational import broadcast_if_small, top_k
+from quarry.operators.relational import top_k
 from quarry.session import checkpoint_root, fresh_dir, read_table
 from quarry.sources import plays as parse
 from quarry.sources.sinks import write_table
@@ -115,7 +115,7 @@ def top_artists_with_names_job(spark: SparkSession, data_dir: str, k: int = 10)
 
 def user_history_names(resolved: DataFrame, names: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct (artist, name) pairs for the artists the given users played."""
-    played = resolved.join(broadcast_if_small(users.select("user").distinct()), "user", "left_semi").select("artist").distinct()
+    played = resolved.join(users.select("user").distinct(), "user", "left_semi").select("artist").distinct()
     return names.join(played, names["id"] == played["artist"]).select("artist", "name").distinct()
 
 
@@ -125,6 +125,12 @@ def user_history_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_history_names(resolved, data.names, rec.most_active_user(resolved))
 
 
+def played_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five artists most often played by the users of the most played artist."""
+    resolved = listening_data(spark, data_dir).resolved
+    return rec.played_together(resolved, rec.most_played_artist(resolved))
+
+
 def popularity_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out plays scored by their artist's training plays (NULL if never in training)."""
     train, test = listening_data(spark, data_dir).split()
@@ -135,10 +141,11 @@ def popularity_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _evaluation_inputs(spark: SparkSession, data_dir: str):
-    data = listening_data(spark, data_dir)
-    train, test = data.split()
-    items = rec.catalogue(data.resolved)
-    return train, test, items
+    """Train and test plays and the catalogue, from one checkpointed pass over the play lines."""
+    checkpoint_root(spark)
+    is_train = seeded_fraction(F.col("line"), SEED) < TRAIN_FRACTION
+    plays = listening_data(spark, data_dir).resolved.select("user", "artist", "count", is_train.alias("is_train")).checkpoint()
+    return plays.filter("is_train").drop("is_train"), plays.filter("not is_train").drop("is_train"), rec.catalogue(plays)
 
 
 def sample_negatives_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,19 +202,15 @@ def recommend_for_user(data: ListeningData, users: DataFrame, n: int = 5) -> Rec
 def artist_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     data = listening_data(spark, data_dir)
     result = recommend_for_user(data, rec.most_active_user(data.resolved))
+    result.history.orderBy("artist", "name").show(truncate=False)
     return result.recommendations.select("rank", "artist", "score", "names")
 
 
 def als_grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight factor-model settings and the popularity baseline ranked by mean per-user AUC,
     on one checkpointed split and one shared set of negatives."""
-    checkpoint_root(spark)
-    data = listening_data(spark, data_dir)
-    resolved = data.resolved.withColumn("is_train", seeded_fraction(F.col("line"), SEED) < TRAIN_FRACTION)
-    resolved = resolved.select("user", "artist", "count", "is_train").checkpoint()
-    train = resolved.filter("is_train").drop("is_train")
-    test = resolved.filter(~F.col("is_train")).drop("is_train")
-    negatives = rec.sample_negatives(test, rec.catalogue(resolved), seed=SEED).checkpoint()
+    train, test, items = _evaluation_inputs(spark, data_dir)
+    negatives = rec.sample_negatives(test, items, seed=SEED).checkpoint()
     return rec.grid_search(train, test, negatives, rec.factor_grid())
 
 

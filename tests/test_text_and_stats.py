@@ -74,7 +74,7 @@ def test_prefix_sums_match_brute_force(spark):
     vals = sorted(vals)
     rows = [(v, rnd.randint(0, 5)) for v in vals] + [(float("nan"), 3)]
     df = spark.createDataFrame(rows, "x double, c long")
-    got = {(r.x if r.x == r.x else "nan"): r.c_before for r in stats.prefix_sums(df, "x", ["c"], resolution=2).collect()}
+    got = {(r.x if r.x == r.x else "nan"): r.c_before for r in stats.prefix_sums(df, "x", ["c"], ranges=3).collect()}
     acc = 0
     for v, c in rows:
         key = v if v == v else "nan"
@@ -115,7 +115,7 @@ def test_grouped_prefix_sums_match_brute_force(spark):
         for v in sorted(set(rnd.randint(0, 2000) for _ in range(400 if g == 0 else 20))):
             rows.append((g, float(v), rnd.randint(1, 3)))
     df = spark.createDataFrame(rows, "g int, x double, c long")
-    got = {(r.g, r.x): r.c_before for r in stats.prefix_sums(df, "x", ["c"], group=["g"], resolution=2).collect()}
+    got = {(r.g, r.x): r.c_before for r in stats.prefix_sums(df, "x", ["c"], group=["g"], ranges=3).collect()}
     for g in range(4):
         acc = 0
         for _, x, c in sorted(r for r in rows if r[0] == g):
