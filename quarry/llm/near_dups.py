@@ -1,8 +1,8 @@
 """Near-duplicate documents by a chosen-path set similarity join.
 
 Documents are sets of word shingles. Equal sets collapse first. Independent trees then branch the
-rest: a node picks two minwise tokens at random, and a document descends to the child that each of
-its two tokens names, so similar documents meet in many nodes and others soon part. Nodes branch
+rest: a node picks pairs of minwise tokens at random, and a document descends to the child that each
+of its pairs names, so similar documents meet in many nodes and others soon part. Nodes branch
 until they are small; their members are compared exhaustively by sketch. A large node compares its
 members with one of them, its leader. Those that nearly equal it go no deeper, since whatever
 resembles them also resembles the leader; so a large group of near copies does not branch on and on.
@@ -23,9 +23,10 @@ from quarry.llm.components import connected_components, local_labels
 from quarry.session import checkpoint_root, read_table
 
 TOKENS = 64  # minwise tokens in a sketch
-TREES, FIRST_LEVEL = 4, 3  # every document starts in TREES * 2**FIRST_LEVEL nodes
+BRANCHES = 3  # a pair at a similarity of 0.8 stays together in 1.9 of them
+TREES, FIRST_LEVEL = 4, 2  # every document starts in TREES * BRANCHES**FIRST_LEVEL nodes
 NODE_SIZE = 400  # larger nodes branch on
-DEEPEST = 12  # ... down to this level
+DEEPEST = 8  # ... down to this level
 CLOSE = 0.9  # members of a large node that resemble its leader this much leave it
 BLOCK = 1_500  # documents compared on full sets at once
 REMEMBERED_WORDS = 300_000
@@ -81,16 +82,17 @@ def read_sketches(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(map(bytes, column)), "<u2").reshape(-1, TOKENS)
 
 
-def branch(nodes: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two children of each row's node: the node decides which two tokens, the row which child."""
-    picks = mix(nodes)
-    rows = np.arange(len(nodes))
-    children = []
-    for half in range(2):
-        at = (picks >> np.uint64(8 * half)) % np.uint64(TOKENS)
-        token = sketches[rows, at.astype(np.int64)].astype(np.uint64)
-        children.append(mix(nodes * PLACES[half] + (token << np.uint64(8)) + at + np.uint64(1)))
-    return children[0], children[1]
+def branch(nodes: np.ndarray, sketches: np.ndarray) -> list[np.ndarray]:
+    """``BRANCHES`` children of each row's node: for each, the node decides which two tokens count
+    and the row's own tokens which child it is."""
+    picks, rows, children = mix(nodes), np.arange(len(nodes)), []
+    for i in range(BRANCHES):
+        child = nodes * PLACES[i] + np.uint64(i + 1)
+        for j in range(2):
+            at = (picks >> np.uint64(16 * i + 8 * j)) % np.uint64(TOKENS)
+            child += sketches[rows, at.astype(np.int64)].astype(np.uint64) * PLACES[BRANCHES + j]
+        children.append(mix(child))
+    return children
 
 
 def whole_groups(parts: Iterator[pd.DataFrame], key: list[str]) -> Iterator[pd.DataFrame]:
