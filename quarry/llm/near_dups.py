@@ -116,7 +116,8 @@ def whole_groups(parts: Iterator[pd.DataFrame], key: list[str]) -> Iterator[pd.D
 
 
 def alike_by_sketch(least_shared: int):
-    """In every node, link members whose sketches share enough tokens: a star per cluster."""
+    """In every node, link members whose sketches share enough tokens. Clusters of the nodes of a
+    batch that have documents in common are merged; each becomes one star."""
     def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in whole_groups(parts, ["node"]):
             node, ids = part["node"].to_numpy(), part["id"].to_numpy()
@@ -133,9 +134,10 @@ def alike_by_sketch(least_shared: int):
                 at = at[at + apart < len(node)]
                 at = at[node[at] == node[at + apart]]
             if left:
-                labels = local_labels(len(node), np.concatenate(left), np.concatenate(right))
-                joined = np.flatnonzero(labels != np.arange(len(node)))
-                yield pd.DataFrame({"a": ids[joined], "b": ids[labels[joined]]})
+                own, at = np.unique(ids, return_inverse=True)
+                labels = local_labels(len(own), at[np.concatenate(left)], at[np.concatenate(right)])
+                joined = np.flatnonzero(labels != np.arange(len(own)))
+                yield pd.DataFrame({"a": own[joined], "b": own[labels[joined]]})
 
     return compare
 
