@@ -71,15 +71,15 @@ def shingle_set(text: str | None, size: int, words: WordHashes) -> np.ndarray:
 
 
 def minwise_sketch(shingles: np.ndarray) -> np.ndarray:
-    """``TOKENS`` minwise tokens of 16 bits."""
+    """``TOKENS`` minwise tokens of 8 bits; two unlike ones agree once in 256 times."""
     least = np.full(TOKENS, np.iinfo(np.uint64).max, np.uint64)
     for i in range(0, len(shingles), 4096):
         np.minimum(least, (PERMUTATIONS * shingles[i : i + 4096]).min(axis=1), out=least)
-    return (mix(least) & np.uint64(0xFFFF)).astype("<u2")
+    return (mix(least) & np.uint64(0xFF)).astype(np.uint8)
 
 
 def read_sketches(column: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(map(bytes, column)), "<u2").reshape(-1, TOKENS)
+    return np.frombuffer(b"".join(map(bytes, column)), np.uint8).reshape(-1, TOKENS)
 
 
 def branch(nodes: np.ndarray, sketches: np.ndarray) -> list[np.ndarray]:
