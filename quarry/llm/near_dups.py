@@ -23,7 +23,8 @@ from quarry.llm.components import connected_components, local_labels
 from quarry.session import checkpoint_root, read_table
 
 TOKENS = 64  # minwise tokens in a sketch
-BRANCHES = 3  # a pair at a similarity of 0.8 stays together in 1.9 of them
+BRANCHES = 3  # of the first levels; a pair at a similarity of 0.8 stays together in 1.9 of them
+LATER_BRANCHES = 2  # of large nodes; such a pair stays together in 1.3, so near copies hardly multiply
 TREES, FIRST_LEVEL = 4, 2  # every document starts in TREES * BRANCHES**FIRST_LEVEL nodes
 NODE_SIZE = 400  # larger nodes branch on
 DEEPEST = 8  # ... down to this level
@@ -82,11 +83,11 @@ def read_sketches(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(map(bytes, column)), np.uint8).reshape(-1, TOKENS)
 
 
-def branch(nodes: np.ndarray, sketches: np.ndarray) -> list[np.ndarray]:
-    """``BRANCHES`` children of each row's node: for each, the node decides which two tokens count
+def branch(nodes: np.ndarray, sketches: np.ndarray, branches: int = BRANCHES) -> list[np.ndarray]:
+    """``branches`` children of each row's node: for each, the node decides which two tokens count
     and the row's own tokens which child it is."""
     picks, rows, children = mix(nodes), np.arange(len(nodes)), []
-    for i in range(BRANCHES):
+    for i in range(branches):
         child = nodes * PLACES[i] + np.uint64(i + 1)
         for j in range(2):
             at = (picks >> np.uint64(16 * i + 8 * j)) % np.uint64(TOKENS)
@@ -115,6 +116,14 @@ def whole_groups(parts: Iterator[pd.DataFrame], key: list[str]) -> Iterator[pd.D
         yield pd.concat(held, ignore_index=True)
 
 
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the same ids as ``a, b`` do, at most one for every id."""
+    own, at = np.unique(np.concatenate((a, b)), return_inverse=True)
+    labels = local_labels(len(own), at[: len(a)], at[len(a) :])
+    joined = np.flatnonzero(labels != np.arange(len(own)))
+    return own[joined], own[labels[joined]]
+
+
 def alike_by_sketch(least_shared: int):
     """In every node, link members whose sketches share enough tokens. Clusters of the nodes of a
     batch that have documents in common are merged; each becomes one star."""
@@ -134,10 +143,8 @@ def alike_by_sketch(least_shared: int):
                 at = at[at + apart < len(node)]
                 at = at[node[at] == node[at + apart]]
             if left:
-                own, at = np.unique(ids, return_inverse=True)
-                labels = local_labels(len(own), at[np.concatenate(left)], at[np.concatenate(right)])
-                joined = np.flatnonzero(labels != np.arange(len(own)))
-                yield pd.DataFrame({"a": own[joined], "b": own[labels[joined]]})
+                a, b = stars(ids[np.concatenate(left)], ids[np.concatenate(right)])
+                yield pd.DataFrame({"a": a, "b": b})
 
     return compare
 
@@ -167,15 +174,16 @@ def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
             sketches, ids = read_sketches(part["sketch"]), part["id"].to_numpy()
             same = (sketches == read_sketches(part["leader_sketch"])).sum(axis=1)
             alike = same >= least_shared
-            yield pd.DataFrame({"node": None, "id": ids[alike], "leader": part["leader"].to_numpy()[alike]})
+            a, b = stars(ids[alike], part["leader"].to_numpy()[alike])
+            yield pd.DataFrame({"node": None, "id": a, "leader": b})
             apart = same < CLOSE * TOKENS
-            for child in branch(part["node"].to_numpy()[apart].view(np.uint64), sketches[apart]):
+            for child in branch(part["node"].to_numpy()[apart].view(np.uint64), sketches[apart], LATER_BRANCHES):
                 yield pd.DataFrame({"node": child.view(np.int64), "id": ids[apart], "leader": None})
 
     sketches = sets.select("id", "sketch")
     rows, level, found = sketches.mapInPandas(plant, "node long, id long").checkpoint(), FIRST_LEVEL, []
     while True:
-        sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min_by("id", F.xxhash64("id", "node")).alias("leader")).filter("n > 1").checkpoint()
+        sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min_by("id", F.xxhash64("id")).alias("leader")).filter("n > 1").checkpoint()
         small = sizes if level >= DEEPEST else sizes.filter(F.col("n") <= NODE_SIZE)
         members = rows.join(small.select("node"), "node").join(sketches, "id")
         found.append(
@@ -187,7 +195,7 @@ def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
             break
         leaders = large.join(sketches.toDF("leader", "leader_sketch"), "leader")
         both = rows.join(leaders, "node").join(sketches, "id").mapInPandas(descend, "node long, id long, leader long").checkpoint()
-        found.append(both.filter("node is null and id <> leader").select("id", "leader"))
+        found.append(both.filter("node is null").select("id", "leader"))
         rows, level = both.filter("node is not null").select("node", "id"), level + 1
     links = found[0]
     for more in found[1:]:
