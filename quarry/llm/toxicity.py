@@ -25,6 +25,8 @@ WORDS_PER_CATEGORY = 1_000
 #: Least chi-squared statistic of a telling word: chance alone exceeds it once in a million words.
 LEAST_DEPARTURE = 24.0
 FOLDS = 3
+#: Partitions of the bounded training rows, which every step of a regression visits.
+TRAINING_PARTITIONS = 8
 
 
 def letter_words(text: Column) -> Column:
@@ -96,7 +98,7 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str], text: str = "text"
     vocabulary = telling_words(sample, categories) if sample.head(1) else []
     if not vocabulary:
         return ToxicityChain(list(categories), [], [])
-    rows, models = presence(sample, vocabulary).drop("_words").checkpoint(), []
+    rows, models = presence(sample, vocabulary).drop("_words").coalesce(TRAINING_PARTITIONS).checkpoint(), []
     names = [f"p_{c}" for c in categories]
     for i, c in enumerate(categories):
         learner = LogisticRegression(
@@ -113,7 +115,7 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str], text: str = "text"
             rows = parts[0]
             for part in parts[1:]:
                 rows = rows.unionByName(part)
-            rows = rows.checkpoint()
+            rows = rows.coalesce(TRAINING_PARTITIONS).checkpoint()
     return ToxicityChain(list(categories), vocabulary, models)
 
 
@@ -132,8 +134,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, cutoff: float = 0.25
     """Every document with ``p_junk``, ``p_toxic`` and ``toxic`` (p_toxic above ``cutoff``).
 
     Toxic texts are a small part of the labels, which holds probabilities down; the default cutoff
-    lies well above those of clean held-out texts. All columns of ``documents`` stay, but for those three names, which are replaced. A null or
-    empty text holds no telling word and is not toxic unless most such labelled texts are.
+    lies well above those of clean held-out texts. All columns of ``documents`` stay, but for those
+    three names, which are replaced. A null or empty text holds no telling word and is not toxic
+    unless most such labelled texts are.
     """
     chain = fit_chain(training_texts(documents, labels), ["junk", "toxic"])
     return chain.predict(documents.drop("toxic")).withColumn("toxic", F.col("p_toxic") > cutoff)
