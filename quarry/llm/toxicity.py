@@ -25,8 +25,9 @@ WORDS_PER_CATEGORY = 1_000
 #: Least chi-squared statistic of a telling word: chance alone exceeds it once in a million words.
 LEAST_DEPARTURE = 24.0
 FOLDS = 3
-#: Partitions of the bounded training rows, which every step of a regression visits.
-TRAINING_PARTITIONS = 8
+#: Partitions of the bounded training rows, which every step of a regression visits. Spark sums
+#: what up to four of them give without a shuffle.
+TRAINING_PARTITIONS = 4
 
 
 def letter_words(text: Column) -> Column:
@@ -103,7 +104,7 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str], text: str = "text"
     for i, c in enumerate(categories):
         learner = LogisticRegression(
             featuresCol="_features", labelCol=c, probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_class",
-            regParam=0.002, maxIter=60, family="binomial",
+            regParam=0.002, maxIter=60, tol=1e-4, family="binomial",
         )
         features = VectorAssembler(inputCols=["_presence", *names[:i]], outputCol="_features")
         models.append(learner.fit(features.transform(rows)))
