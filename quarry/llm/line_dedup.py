@@ -11,22 +11,23 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_root, fresh_dir, read_table
 
-WHITE_SPACE = " \t\n\x0b\x0c\r"
-LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SHORTEST_KEY = 10
 
 
-def line_hash(line: str) -> bytes | None:
-    """128-bit hash of a line's key: stripped, A-Z in lower case; None if it is too short."""
-    key = line.strip(WHITE_SPACE).translate(LOWER)
-    return xxhash.xxh3_128_digest(key.encode()) if len(key) >= SHORTEST_KEY else None
+def line_keys(text: bytes) -> list[bytes]:
+    """The key of every line of a UTF-8 text: stripped, A-Z in lower case; empty if too short."""
+    keys = [line.strip(WHITE_SPACE) for line in text.lower().split(b"\n")]
+    # A character takes up to four bytes, so only short keys must be decoded to count them.
+    return [k if len(k) >= 4 * SHORTEST_KEY or len(k) >= SHORTEST_KEY and len(k.decode()) >= SHORTEST_KEY else b"" for k in keys]
 
 
 class LineRuns:
@@ -82,20 +83,21 @@ def repeated_lines(documents: DataFrame, batches: int = 4, text: str = "text") -
     spark = documents.sparkSession
     checkpoint_root(spark)
 
-    def hashes(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def hashes(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            ids, found = [], []
-            for doc_id, body in zip(part["doc_id"], part["text"]):
-                own = {h for h in map(line_hash, set((body or "").split("\n"))) if h}
-                ids += [doc_id] * len(own)
-                found += own
-            yield pd.DataFrame({"doc_id": pd.Series(ids, dtype="int64"), "hash": pd.Series(found, dtype=object)})
-
-    plain = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
+            found, times = [], []
+            for body in part["text"].to_pylist():
+                own = set(line_keys(body or b"")) - {b""}
+                found += map(xxhash.xxh3_128_digest, own)
+                times.append(len(own))
+            ids = np.repeat(part["doc_id"].to_numpy(zero_copy_only=False), times)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.binary())], ["doc_id", "hash"])
+
+    plain = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     bounds = [float("-inf")] + sorted(set(plain.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01)))
     batch = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= F.col("doc_id"))) - 1
     folder = fresh_dir(spark, "lines")
-    plain.mapInPandas(hashes, "doc_id long, hash binary").withColumn("batch", batch).write.partitionBy("batch").parquet(folder)
+    plain.mapInArrow(hashes, "doc_id long, hash binary").withColumn("batch", batch).write.partitionBy("batch").parquet(folder)
     lines, runs, first = spark.read.schema("doc_id long, hash binary, batch int").parquet(folder), LineRuns(spark), None
     for i in range(len(bounds)):
         added = runs.add(lines.filter(F.col("batch") == i))
@@ -105,14 +107,14 @@ def repeated_lines(documents: DataFrame, batches: int = 4, text: str = "text") -
     return repeats.groupBy("doc_id").agg(F.collect_set("hash").alias("repeated"))
 
 
-def drop_lines(text: str | None, repeated) -> tuple[str, int, int]:
+def drop_lines(text: bytes | None, repeated) -> tuple[bytes, int, int]:
     """The text without the lines whose hashes are given, its number of lines, and of those dropped."""
-    lines = (text or "").split("\n")
-    if repeated is None or not len(repeated):
-        return text or "", len(lines), 0
-    repeated = set(map(bytes, repeated))
-    kept = [line for line in lines if line_hash(line) not in repeated]
-    return "\n".join(kept), len(lines), len(lines) - len(kept)
+    text = text or b""
+    if not repeated:
+        return text, text.count(b"\n") + 1, 0
+    lines, repeated = text.split(b"\n"), set(repeated)
+    kept = [line for line, key in zip(lines, line_keys(text)) if not key or xxhash.xxh3_128_digest(key) not in repeated]
+    return b"\n".join(kept), len(lines), len(lines) - len(kept)
 
 
 def dedup_lines(documents: DataFrame, batches: int = 4, text: str = "text") -> DataFrame:
@@ -122,14 +124,17 @@ def dedup_lines(documents: DataFrame, batches: int = 4, text: str = "text") -> D
     it (there with all its repeats). Null and empty texts are one empty line; null becomes an
     empty text. Columns named ``n_lines`` or ``n_dropped`` are replaced.
     """
-    def drop(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([drop_lines(t, r) for t, r in zip(texts, repeated)], columns=["text", "n_lines", "n_dropped"])
+    def drop(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+        rows = [drop_lines(t, r) for t, r in zip(texts.to_pylist(), repeated.to_pylist())]
+        kept, lines, dropped = zip(*rows) if rows else ((), (), ())
+        columns = [pa.array(kept, pa.binary()).cast(pa.string()), pa.array(lines, pa.int64()), pa.array(dropped, pa.int64())]
+        return pa.StructArray.from_arrays(columns, ["text", "n_lines", "n_dropped"])
 
-    drop_udf = F.pandas_udf(drop, "text string, n_lines long, n_dropped long")
+    drop_udf = F.arrow_udf(drop, "text string, n_lines long, n_dropped long")
     repeated = repeated_lines(documents, batches, text).withColumnRenamed("doc_id", "_id")
     others = [c for c in documents.columns if c not in ("n_lines", "n_dropped")]
     joined = documents.select(others).join(repeated, F.col("doc_id") == F.col("_id"), "left")
-    new = joined.withColumn("_new", drop_udf(text, "repeated"))
+    new = joined.withColumn("_new", drop_udf(F.col(text).cast("binary"), "repeated"))
     return new.select(*[F.col("_new.text").alias(c) if c == text else F.col(c) for c in others], "_new.n_lines", "_new.n_dropped")
 
 
