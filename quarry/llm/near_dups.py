@@ -6,12 +6,13 @@ of its pairs names, so similar documents meet in many nodes and others soon part
 until they are small; their members are compared exhaustively by sketch. A large node compares its
 members with one of them, its leader. Those that nearly equal it go no deeper, since whatever
 resembles them also resembles the leader; so a large group of near copies does not branch on and on.
+Nodes that are still large at the last level are compared in blocks, which spread over many tasks.
 What these comparisons connect is compared again on the full sets, and only confirmed links count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,10 +28,11 @@ BRANCHES = 3  # of the first levels; a pair at a similarity of 0.8 stays togethe
 LATER_BRANCHES = 2  # of large nodes; such a pair stays together in 1.3, so near copies hardly multiply
 TREES, FIRST_LEVEL = 4, 2  # every document starts in TREES * BRANCHES**FIRST_LEVEL nodes
 NODE_SIZE = 400  # larger nodes branch on
-DEEPEST = 8  # ... down to this level
+DEEPEST = 8  # ... down to this level, where they are compared in blocks of this size
 CLOSE = 0.9  # members of a large node that resemble its leader this much leave it
 BLOCK = 1_500  # documents compared on full sets at once
 REMEMBERED_WORDS = 300_000
+HELD_LINKS = 500_000  # found in a batch before they are reduced to stars
 
 _odd = np.random.default_rng(7).integers(1, 2**63, TOKENS + 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 PERMUTATIONS, PLACES = _odd[:TOKENS, None], _odd[TOKENS:]
@@ -131,24 +133,56 @@ def alike_by_sketch(least_shared: int):
         for part in whole_groups(parts, ["node"]):
             node, ids = part["node"].to_numpy(), part["id"].to_numpy()
             sketches = read_sketches(part["sketch"])
-            left, right, apart = [], [], 1
+            left, right, held, apart = [], [], 0, 1
             at = np.flatnonzero(node[:-1] == node[1:])
             while len(at):
                 for i in range(0, len(at), 50_000):
                     some = at[i : i + 50_000]
                     alike = some[(sketches[some] == sketches[some + apart]).sum(axis=1) >= least_shared]
-                    left.append(alike)
-                    right.append(alike + apart)
+                    left.append(ids[alike])
+                    right.append(ids[alike + apart])
+                    held += len(alike)
+                    if held > HELD_LINKS:
+                        a, b = stars(np.concatenate(left), np.concatenate(right))
+                        left, right, held = [a], [b], 0
                 apart += 1
                 at = at[at + apart < len(node)]
                 at = at[node[at] == node[at + apart]]
             if left:
-                a, b = stars(ids[np.concatenate(left)], ids[np.concatenate(right)])
+                a, b = stars(np.concatenate(left), np.concatenate(right))
                 yield pd.DataFrame({"a": a, "b": b})
 
     return compare
 
 
+def links_in_blocks(members: DataFrame, size: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links ``a, b`` that connect the members of each group as a comparison of all its pairs would.
+
+    ``members`` has ``group, id`` and what ``compare`` needs to link the rows of every ``group, block``.
+    A group of up to ``size`` members is compared as a whole. A larger one is cut into blocks,
+    each compared with the first block; that joins most members of a group of near copies.
+    Members outside the group's largest part are then compared with all others, block by block.
+    """
+    columns = ["group", "block", *(c for c in members.columns if c != "group")]
+    sizes = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias("blocks"))
+    placed = members.join(sizes, "group").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).checkpoint()
+    everywhere = F.when(F.col("own") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
+    first = compare(placed.withColumn("block", F.explode(everywhere)).select(columns)).checkpoint()
+    wide = placed.filter("blocks > 1")
+    if not wide.head(1):
+        return first
+    parts = wide.join(connected_components(first), "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
+    counts = parts.groupBy("group", "part").agg(F.count(F.lit(1)).alias("n"))
+    main = counts.groupBy("group").agg(F.max_by("part", F.struct("n", "part")).alias("main"))
+    parts = parts.join(main, "group").checkpoint()
+    rest = parts.filter("part <> main")
+    rests = rest.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias("rests"))
+    one = F.pmod(F.xxhash64("id", F.lit(1)), F.col("rests")).cast("int")
+    left = rest.join(rests, "group").withColumn("block", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: one * F.col("blocks") + b)))
+    right = parts.join(rests, "group").withColumn("block", F.explode(F.transform(F.sequence(F.lit(0), F.col("rests") - 1), lambda r: r * F.col("blocks") + F.col("own"))))
+    return first.union(compare(left.select(columns).union(right.select(columns)).dropDuplicates(["group", "block", "id"])))
+
+
 def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
     """Links ``a, b`` between documents that meet in a node and look alike by sketch.
 
@@ -180,18 +214,25 @@ def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
             for child in branch(part["node"].to_numpy()[apart].view(np.uint64), sketches[apart], LATER_BRANCHES):
                 yield pd.DataFrame({"node": child.view(np.int64), "id": ids[apart], "leader": None})
 
+    def compare(members: DataFrame) -> DataFrame:
+        dealt = members.repartition(partitions, "node").sortWithinPartitions("node", "id")
+        return dealt.mapInPandas(alike_by_sketch(least_shared), "a long, b long").distinct()
+
+    def compare_blocks(members: DataFrame) -> DataFrame:
+        return compare(members.select(F.xxhash64("group", "block").alias("node"), "id", "sketch"))
+
     sketches = sets.select("id", "sketch")
     rows, level, found = sketches.mapInPandas(plant, "node long, id long").checkpoint(), FIRST_LEVEL, []
     while True:
         sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min_by("id", F.xxhash64("id")).alias("leader")).filter("n > 1").checkpoint()
-        small = sizes if level >= DEEPEST else sizes.filter(F.col("n") <= NODE_SIZE)
-        members = rows.join(small.select("node"), "node").join(sketches, "id")
-        found.append(
-            members.repartition(partitions, "node").sortWithinPartitions("node", "id")
-            .mapInPandas(alike_by_sketch(least_shared), "a long, b long").distinct().checkpoint()
-        )
+        small = sizes.filter(F.col("n") <= NODE_SIZE)
+        found.append(compare(rows.join(small.select("node"), "node").join(sketches, "id")).checkpoint())
         large = sizes.filter(F.col("n") > NODE_SIZE).select("node", "leader")
-        if level >= DEEPEST or not large.head(1):
+        if not large.head(1):
+            break
+        if level >= DEEPEST:
+            members = rows.join(large.select("node"), "node").join(sketches, "id").withColumnRenamed("node", "group")
+            found.append(links_in_blocks(members, NODE_SIZE, compare_blocks).checkpoint())
             break
         leaders = large.join(sketches.toDF("leader", "leader_sketch"), "leader")
         both = rows.join(leaders, "node").join(sketches, "id").mapInPandas(descend, "node long, id long, leader long").checkpoint()
@@ -245,36 +286,14 @@ def confirm_groups(percent: int):
 
 
 def confirmed_links(members: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links among the members of each candidate group: ``id, group, shingles``.
-
-    A group of up to ``BLOCK`` members is compared as a whole. A larger one is cut into blocks,
-    each compared with the first block; that joins most members of a group of near copies.
-    Members outside the group's largest part are then compared with all others, block by block.
-    """
+    """Confirmed links among the members of each candidate group: ``id, group, shingles``."""
     partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    placed = members.join(sizes, "group").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).checkpoint()
 
     def compare(rows: DataFrame) -> DataFrame:
-        rows = rows.select("group", "block", "id", "shingles").repartition(partitions, "group", "block").sortWithinPartitions("group", "block", "id")
+        rows = rows.repartition(partitions, "group", "block").sortWithinPartitions("group", "block", "id")
         return rows.mapInPandas(confirm_groups(percent), "a long, b long")
 
-    everywhere = F.when(F.col("own") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
-    first = compare(placed.withColumn("block", F.explode(everywhere))).checkpoint()
-    wide = placed.filter("blocks > 1")
-    if not wide.head(1):
-        return first
-    parts = wide.join(connected_components(first), "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
-    counts = parts.groupBy("group", "part").agg(F.count(F.lit(1)).alias("n"))
-    main = counts.groupBy("group").agg(F.max_by("part", F.struct("n", "part")).alias("main"))
-    parts = parts.join(main, "group").checkpoint()
-    rest = parts.filter("part <> main")
-    rests = rest.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("rests"))
-    one = F.pmod(F.xxhash64("id", F.lit(1)), F.col("rests")).cast("int")
-    left = rest.join(rests, "group").withColumn("block", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: one * F.col("blocks") + b)))
-    right = parts.join(rests, "group").withColumn("block", F.explode(F.transform(F.sequence(F.lit(0), F.col("rests") - 1), lambda r: r * F.col("blocks") + F.col("own"))))
-    columns = ["group", "block", "id", "shingles"]
-    return first.union(compare(left.select(columns).union(right.select(columns)).dropDuplicates(["group", "block", "id"])))
+    return links_in_blocks(members, BLOCK, compare)
 
 
 def group_near_duplicates(

@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +73,38 @@ def test_near_duplicates_equal_all_pairs(docs, texts, monkeypatch, node_size, bl
     assert {i: r["n_shingles"] for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
 
 
+def test_loose_copies_are_never_compared_in_one_task(spark, monkeypatch):
+    # Made-up sketches: any two agree in some 86% of their tokens, so they stay together on all levels.
+    rng = np.random.default_rng(3)
+    sketches = np.where(rng.random((900, near_dups.TOKENS)) < 0.07, rng.integers(0, 256, (900, near_dups.TOKENS)), 9).astype(np.uint8)
+    sets = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(sketches)], "id long, sketch binary")
+    monkeypatch.setattr(near_dups, "NODE_SIZE", 60)
+    monkeypatch.setattr(near_dups, "DEEPEST", near_dups.FIRST_LEVEL)
+    plain = near_dups.alike_by_sketch
+
+    def watched(least_shared):
+        def sized(parts):
+            for part in near_dups.whole_groups(parts, ["node"]):
+                assert part.groupby("node").size().max() < 240
+                yield part
+
+        return lambda parts: plain(least_shared)(sized(parts))
+
+    monkeypatch.setattr(near_dups, "alike_by_sketch", watched)
+    found = connected_components(near_dups.candidate_links(sets, 0.8)).collect()
+    assert len(found) == 900 and {r["component"] for r in found} == {0}
+
+
+def test_links_of_a_large_node_are_reduced_as_they_are_found():
+    part = pd.DataFrame({"node": 1, "id": np.arange(3000), "sketch": [bytes(near_dups.TOKENS)] * 3000})
+    tracemalloc.start()
+    links = pd.concat(near_dups.alike_by_sketch(40)(iter([part])))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(links) == 2999 and set(links["b"]) == {0}
+    assert most < 150e6  # all 4.5 million pairs at once take over 500 MB
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(50, 90)] + [(7, i) for i in range(8, 40)] + [(3, 3)]
     found = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
