@@ -13,6 +13,7 @@ import html as references
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -49,77 +50,123 @@ BESIDE_WORDS = set(
     "pagination popup promo promotion related replies reply search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+# Of these, elements that may also wrap the article, and words that mark a part surely if it has no others.
+WRAPPING_ELEMENTS = {"form", "header"}
+SURE_WORDS = set("comment comments disqus footer menu nav navbar navigation replies reply sidebar".split())
+SURE, PERHAPS, HEADER = "sure", "perhaps", "header"
+ARTICLES = {"article", "main"}
 
 
-def name_element(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's name with its class, id and role (digits left out), and whether that marks
-    a part beside the article."""
-    if not attributes or "=" not in attributes:
-        return tag, tag in BESIDE_ELEMENTS
-    values = [v.strip("\"'") for _, v in NAMING.findall(attributes)]
-    words = {w.lower() for v in values for w in WORD.findall(v)}
-    beside = tag in BESIDE_ELEMENTS or (tag not in HEADINGS and tag != "body" and bool(words & BESIDE_WORDS))
-    return ".".join([tag, *(re.sub(r"\d+", "", v) for v in values)]), beside
+class Element(NamedTuple):
+    """An open element; ``at`` is where it starts in the page."""
+
+    tag: str
+    name: str
+    mark: str | None
+    at: int
 
 
-def walk(page: str) -> Iterator[tuple[str, tuple[str, ...], bool]]:
-    """Pieces of a page in order: ``(text, open elements, beside)``, where an empty text stands
-    for the border of a block. Only structural elements, and prose marked as beside the article,
+def name_element(tag: str, attributes: str) -> tuple[str, str | None]:
+    """An element's name with its class, id and role (digits left out), and how that marks it:
+    as surely beside the article, as perhaps beside it, as a header, or not at all."""
+    values = [v.strip("\"'") for _, v in NAMING.findall(attributes)] if attributes and "=" in attributes else []
+    words = {w.lower() for v in values for w in WORD.findall(v)}
+    name = ".".join([tag, *(re.sub(r"\d+", "", v) for v in values)])
+    telling = words & BESIDE_WORDS if tag not in HEADINGS and tag != "body" else set()
+    if tag in BESIDE_ELEMENTS - WRAPPING_ELEMENTS or telling and words <= SURE_WORDS:
+        return name, SURE
+    if telling <= {"header"} and (telling or tag == "header"):
+        return name, HEADER
+    return name, PERHAPS if telling or tag in WRAPPING_ELEMENTS else None
+
+
+def walk(page: str) -> Iterator[tuple[str, tuple[Element, ...]]]:
+    """Pieces of a page in order: ``(text, open elements)``, where an empty text stands for the
+    border of a block. Only structural elements, headings, and prose marked as beside the article
     count as open; an end tag closes what was left open inside its element."""
-    stack: list[tuple[str, str, bool]] = []
-    names: tuple[str, ...] = ()
-    at, beside = 0, False
+    stack: list[Element] = []
+    opened: tuple[Element, ...] = ()
+    at = 0
     for m in MARKUP.finditer(page):
         if m.start() > at:
-            yield page[at : m.start()], names, beside
+            yield page[at : m.start()], opened
         at = m.end()
         tag = (m[3] or "").lower()
         if not tag:
             continue
         if tag not in INLINE:
-            yield "", names, beside
+            yield "", opened
         elif tag == "br":
-            yield " ", names, beside
+            yield " ", opened
         if tag in VOID:
             continue
         if m[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is None or tag in PROSE and any(s[0] not in PROSE for s in stack[depth + 1 :]):
+            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag), None)
+            if depth is None or tag in PROSE and any(e.tag not in PROSE for e in stack[depth + 1 :]):
                 continue
             del stack[depth:]
         else:
-            name, marks = name_element(tag, m[4])
-            if tag in PROSE and not marks and not any(s[0] == tag for s in stack):
+            name, mark = name_element(tag, m[4])
+            if tag in PROSE and tag not in HEADINGS and not mark and not any(e.tag == tag for e in stack):
                 continue
-            stack.append((tag, name, marks))
-        names, beside = tuple(s[1] for s in stack), any(s[2] for s in stack)
+            stack.append(Element(tag, name, mark, m.start()))
+        opened = tuple(stack)
     if at < len(page):
-        yield page[at:], names, beside
+        yield page[at:], opened
+
+
+def main_pieces(page: str, article: str | None = None) -> list[tuple[str, tuple[Element, ...]]]:
+    """The pieces of ``walk`` without parts beside the article.
+
+    A part that holds the element ``article`` is never beside it, nor is one that is only perhaps
+    so and holds most of the page's text: these are wrappers whose names speak of something else,
+    such as ``has-sidebar``. Of a header inside the article the headings stay.
+    """
+    pieces = list(walk(page))
+    held, total, wrappers = Counter(), 0, set()
+    for text, opened in pieces:
+        inner = next((i for i, e in enumerate(opened) if e.name == article), -1)
+        wrappers.update(e.at for e in opened[: inner + 1])
+        size = len(text.strip())
+        if size and not any(e.mark == SURE and e.at not in wrappers for e in opened):
+            total += size
+            held.update({e.at: size for e in opened if e.mark})
+    wrappers.update(at for at, size in held.items() if 2 * size > total)
+
+    def stays(opened: tuple[Element, ...]) -> bool:
+        marks = {e.mark for e in opened if e.mark and e.at not in wrappers}
+        if marks == {HEADER}:
+            within = next((i for i, e in enumerate(opened) if e.tag in ARTICLES or e.name == article), len(opened))
+            outside = any(e.mark and e.at not in wrappers for e in opened[:within])
+            return not outside and any(e.tag in HEADINGS for e in opened[within:])
+        return not marks
+
+    kept: dict[tuple[Element, ...], bool] = {}
+    for _, opened in pieces:
+        if opened not in kept:
+            kept[opened] = stays(opened)
+    return [(text, opened) for text, opened in pieces if kept[opened]]
 
 
 def element_counts(page: str) -> dict[str, tuple[int, int]]:
-    """For every structural element: how often it opens, and the characters of article-like text
-    in it."""
-    opened, chars = Counter(), Counter()
-    before: tuple[str, ...] = ()
-    for text, names, beside in walk(page):
-        if names != before:
-            same = next((i for i, (a, b) in enumerate(zip(names, before)) if a != b), min(len(names), len(before)))
-            opened.update(names[same:])
-            before = names
-        if text and not beside:
-            for name in set(names):
+    """For every element of the main pieces: how often it opens, and the characters of text in it."""
+    names: dict[int, str] = {}
+    chars = Counter()
+    for text, opened in main_pieces(page):
+        names.update((e.at, e.name) for e in opened)
+        if text:
+            for name in {e.name for e in opened}:
                 chars[name] += len(text)
-    return {name: (n, chars[name]) for name, n in opened.items()}
+    return {name: (n, chars[name]) for name, n in Counter(names.values()).items()}
 
 
 def article_text(page: str | None, article: str | None) -> str:
     """Text of the element ``article`` (of the whole page if it has none), without parts beside it."""
     if not page:
         return ""
-    pieces = [(text, names) for text, names, beside in walk(page) if not beside]
-    if article is not None and any(article in names and text.strip() for text, names in pieces):
-        pieces = [("" if article not in names else text, names) for text, names in pieces]
+    pieces = [(text, any(e.name == article for e in opened)) for text, opened in main_pieces(page, article)]
+    if any(inside and text.strip() for text, inside in pieces):
+        pieces = [(text if inside else "", inside) for text, inside in pieces]
     blocks: list[list[str]] = [[]]
     for text, _ in pieces:
         if text:

@@ -245,6 +245,26 @@ def test_page_text_leaves_out_what_stands_beside_the_article(spark):
     assert found == {**{i: f"Title & {i}\nOne two three\nFour <5" for i in range(4)}, 9: "", 10: "", 11: "plain < text"}
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content has-sidebar"><p>%s</p><div class="sidebar">Side</div></div>',
+    '<article class="post no-comments"><p>%s</p></article><div class="comments">Nice</div>',
+    '<form id="aspnetForm"><div class="menu">Home</div><p>%s</p></form>',
+    '<div id="comments-on"><article>%s<div class="share-bar">Share</div></article></div>',
+])
+def test_wrappers_of_the_article_keep_their_text(page):
+    assert page_text.article_text(page % "All that the article says", None) == "All that the article says"
+
+
+def test_long_parts_beside_the_article_leave_out_their_text():
+    page = '<nav>%s</nav><div class="comments">%s</div><article class="post no-comments">Short</article>' % (("Long " * 50,) * 2)
+    assert page_text.article_text(page, None) == page_text.article_text(page, "article.post no-comments") == "Short"
+
+
+def test_title_in_the_header_of_an_article_stays():
+    page = "<header><h1>Site</h1></header><article><header><h1>Title</h1>3 May</header><p>All that the article says</article>"
+    assert page_text.article_text(page, "article") == page_text.article_text(page, None) == "Title\nAll that the article says"
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
