@@ -1,18 +1,18 @@
 """Main text of web pages by deducing each site's template.
 
-Elements that occur equally often on every page of a site - that share an occurrence vector -
-form an equivalence class; classes that hold on several pages are the site's template. The
-template's elements nest, and the places between them are slots. The slot that carries the most
-text becomes the site's article; everything in it is returned but for parts whose element says
-that they are menus, notices, comments and the like.
+Blocks of text that most of a site's pages repeat in the same kind of element, such as menus and
+legal lines, are the site's template; the text that varies between pages is returned. If the
+site's pages share an article or main element, that is what varies, and all text in it is returned.
+Parts whose element says that they are menus, notices, comments and the like are left out anyway.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html as references
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
 from typing import NamedTuple
 
 import pandas as pd
@@ -55,6 +55,7 @@ WRAPPING_ELEMENTS = {"form", "header"}
 SURE_WORDS = set("comment comments disqus footer menu nav navbar navigation replies reply sidebar".split())
 SURE, PERHAPS, HEADER = "sure", "perhaps", "header"
 ARTICLES = {"article", "main"}
+LEAST_PAGES = 4  # that differ, to tell a site's template from its text
 
 
 class Element(NamedTuple):
@@ -160,28 +161,50 @@ def element_counts(page: str) -> dict[str, tuple[int, int]]:
     return {name: (n, chars[name]) for name, n in Counter(names.values()).items()}
 
 
-def article_text(page: str | None, article: str | None) -> str:
-    """Text of the element ``article`` (of the whole page if it has none), without parts beside it."""
+def text_blocks(pieces: Iterable[tuple[str, str | None]]) -> list[tuple[int, str]]:
+    """Blocks of ``(text, element)`` pieces as ``(key, text)``; the key stands for the text and its
+    innermost element."""
+    blocks: list[tuple[int, str]] = []
+    parts: list[str] = []
+    within = None
+    for text, element in [*pieces, ("", None)]:
+        if text:
+            within = element if not parts else within
+            parts.append(text)
+        elif parts:
+            block = " ".join(references.unescape("".join(parts)).split())
+            if block:
+                blocks.append((hash_text(f"{within}\n{block}"), block))
+            parts = []
+    return blocks
+
+
+def hash_text(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
+def innermost(opened: tuple[Element, ...]) -> str | None:
+    return opened[-1].name if opened else None
+
+
+def article_text(page: str | None, article: str | None, template: Collection[int] = ()) -> str:
+    """Text of the element ``article`` without parts beside it; if the page has none, text of the
+    whole page, also without the blocks whose keys are in ``template``."""
     if not page:
         return ""
-    pieces = [(text, any(e.name == article for e in opened)) for text, opened in main_pieces(page, article)]
-    if any(inside and text.strip() for text, inside in pieces):
-        pieces = [(text if inside else "", inside) for text, inside in pieces]
-    blocks: list[list[str]] = [[]]
-    for text, _ in pieces:
-        if text:
-            blocks[-1].append(text)
-        elif blocks[-1]:
-            blocks.append([])
-    return "\n".join(filter(None, (" ".join(references.unescape("".join(b)).split()) for b in blocks)))
+    pieces = main_pieces(page, article)
+    inside = [any(e.name == article for e in opened) for _, opened in pieces]
+    whole = not any(i and text.strip() for i, (text, _) in zip(inside, pieces))
+    blocks = text_blocks((text if whole or i else "", innermost(opened)) for i, (text, opened) in zip(inside, pieces))
+    return "\n".join(text for key, text in blocks if not whole or key not in template)
 
 
 def deduce_articles(pages: DataFrame) -> DataFrame:
-    """The article element of every site: ``site, article``; site null holds for all others.
+    """The article element of the sites that have one: ``site, article``; site null holds for all others.
 
-    ``pages`` has ``page_id, site, html``. An element belongs to the template if it shares its
-    occurrence vector with another element and opens once on each of at least two pages. Vectors
-    are compared by a hash that is combined across pages, so no task sees a whole site.
+    ``pages`` has ``page_id, site, html``. An article or main element counts if it opens once on each
+    of at least two pages and shares its occurrence vector with another element. Vectors are
+    compared by a hash that is combined across pages, so no task sees a whole site.
     """
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -198,12 +221,35 @@ def deduce_articles(pages: DataFrame) -> DataFrame:
         F.bit_xor(F.xxhash64("page_id", "n")).alias("vector"), F.count(F.lit(1)).alias("pages"), F.max("n").alias("most"), F.sum("chars").alias("chars")
     )
     in_class = F.count(F.lit(1)).over(Window.partitionBy("site", "vector", "pages"))
-    template = elements.withColumn("alike", in_class).filter("alike >= 2 and pages >= 2 and most = 1 and chars > 0")
-    # An element named as the article or main part goes first, then the one with the most text;
-    # of equal ones the innermost, which has the fewest pages or the last name, is as good.
-    named = F.regexp_extract("element", r"^(article|main)\b", 1) != ""
-    best = Window.partitionBy("site").orderBy(F.desc(named), F.desc("chars"), F.desc("element"))
-    return template.withColumn("_r", F.row_number().over(best)).filter("_r = 1").select("site", F.col("element").alias("article"))
+    shared = elements.withColumn("alike", in_class).filter("alike >= 2 and pages >= 2 and most = 1 and chars > 0")
+    named = shared.filter(F.regexp_extract("element", r"^(article|main)\b", 1) != "")
+    # The one with the most text; of equal ones the last by name is as good.
+    best = Window.partitionBy("site").orderBy(F.desc("chars"), F.desc("element"))
+    return named.withColumn("_r", F.row_number().over(best)).filter("_r = 1").select("site", F.col("element").alias("article"))
+
+
+def deduce_templates(pages: DataFrame) -> DataFrame:
+    """Keys of the blocks that most pages of a site repeat: ``site, template``.
+
+    Pages with the same text count once, so that copies of an article do not look like a template.
+    A site needs ``LEAST_PAGES`` that differ. As a block has to be on most pages, a template has
+    at most twice as many blocks as an average page.
+    """
+    def list_blocks(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            rows = []
+            for site, page in zip(part["site"], part["html"]):
+                keys = [key for key, _ in text_blocks((text, innermost(opened)) for text, opened in main_pieces(page))]
+                copy = hash_text(str(keys))
+                rows += [(site, key, copy) for key in {*keys, None}]
+            yield pd.DataFrame({"site": [r[0] for r in rows], "block": pd.array([r[1] for r in rows], "Int64"), "copy": [r[2] for r in rows]})
+
+    found = pages.filter("site is not null and html <> ''").select("site", "html").mapInPandas(list_blocks, "site string, block long, copy long")
+    # Without a block, the row counts the site's pages.
+    repeated = found.distinct().groupBy("site", "block").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= LEAST_PAGES).checkpoint()
+    sites = repeated.filter("block is null").select("site", F.col("n").alias("pages"))
+    most = repeated.filter("block is not null").join(sites, "site").filter("2 * n > pages")
+    return most.groupBy("site").agg(F.collect_list("block").alias("template"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -211,23 +257,24 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space inside a block becomes one space and blocks are
     joined by line feeds. Null or empty pages give an empty text. A site is the host of the url;
-    sites without a template of their own (few pages, or no url) use the one deduced from all pages.
+    sites without an article element of their own (few pages, or no url) use the one deduced from
+    all pages.
     """
     spark = pages.sparkSession
     site = F.lower(F.regexp_extract(F.col("url"), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1))
     known = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", site.alias("site"))
     # As a written table, Spark knows its size and can choose the join by it.
-    folder = fresh_dir(spark, "articles")
-    deduce_articles(known).write.parquet(folder)
-    articles = spark.read.schema("site string, article string").parquet(folder)
-    common = articles.filter("site is null").first()
+    folder = fresh_dir(spark, "sites")
+    deduce_articles(known).join(deduce_templates(known), "site", "full").write.parquet(folder)
+    sites = spark.read.schema("site string, article string, template array<long>").parquet(folder)
+    common = sites.filter("site is null").first()
     usual = F.lit(common["article"] if common else None).cast("string")
 
-    def extract(page: pd.Series, article: pd.Series) -> pd.Series:
-        return pd.Series([article_text(p, a) for p, a in zip(page, article)], dtype=object)
+    def extract(page: pd.Series, article: pd.Series, template: pd.Series) -> pd.Series:
+        return pd.Series([article_text(p, a, () if t is None else set(t.tolist())) for p, a, t in zip(page, article, template)], dtype=object)
 
-    text = F.pandas_udf(extract, "string")("html", F.coalesce("article", usual))
-    return known.join(articles.filter("site is not null"), "site", "left").select("page_id", "url", text.alias("text"))
+    text = F.pandas_udf(extract, "string")("html", F.coalesce("article", usual), "template")
+    return known.join(sites.filter("site is not null"), "site", "left").select("page_id", "url", text.alias("text"))
 
 
 def page_text_job(spark: SparkSession, data_dir: str) -> DataFrame:

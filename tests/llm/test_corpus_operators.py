@@ -265,6 +265,14 @@ def test_title_in_the_header_of_an_article_stays():
     assert page_text.article_text(page, "article") == page_text.article_text(page, None) == "Title\nAll that the article says"
 
 
+def test_page_text_leaves_out_what_a_site_repeats(spark):
+    # Invented pages of a site without an article element; one is stored four times.
+    page = "<body><div class=top><div>Home</div><div>Shop</div></div><div class=text><p>Story %d<p>It goes on %d</div><div class=end>All rights kept</div>"
+    rows = [(i, f"http://a.example/{i}", page % ((min(i, 5),) * 2)) for i in range(9)] + [(9, "http://b.example", page % (9, 9))]
+    found = {r["page_id"]: r["text"] for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {**{i: f"Story {min(i, 5)}\nIt goes on {min(i, 5)}" for i in range(9)}, 9: "Home\nShop\nStory 9\nIt goes on 9\nAll rights kept"}
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
