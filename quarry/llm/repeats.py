@@ -1,9 +1,8 @@
 """Cut passages that repeat anywhere in a collection, byte for byte.
 
-A byte goes if any string of ``LENGTH`` bytes over it also starts somewhere else. As in a
-suffix array built by prefix doubling, positions are ranked by growing prefixes and leave as soon
-as they are unique. To keep the ranks small, only positions that a string's own content selects
-are followed: every string has one anchor, and equal strings have equal anchors, so neighbouring
+A byte goes if any string of ``LENGTH`` bytes over it also starts somewhere else. Strings are
+grouped by 64-bit fingerprints of growing parts and leave as soon as they are unique. To keep the
+groups small, only positions that a string's own content selects are followed: every string has one anchor, and equal strings have equal anchors, so neighbouring
 strings with one anchor are settled together. They are compared by the part that all of them
 share (unique: none repeats) and by the part that they cover (repeated: all do); those that stay
 open are cut into narrower cells with longer common parts, down to single strings.
