@@ -58,20 +58,22 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
     """Profile of every language in ``labelled`` (null languages and texts are left out).
 
     Profiles are learned from at most ``max_texts`` texts a language, those with the smallest
-    hashes, so the choice does not depend on partitioning. n-grams are counted on Spark; the
+    hashes, so the choice does not depend on partitioning. Copies count as one text. n-grams are counted on Spark; the
     driver receives ``PROFILE_SIZE`` per language.
     """
     from pyspark.sql import Window
 
     usable = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).filter("lang is not null and text is not null")
     hashed = usable.withColumn("_hash", F.xxhash64("text"))
-    # The cut is found on hashes alone, so that no text moves between tasks.
+    # The texts are chosen by hashes alone, so that no others move between tasks. Counts by ranges of
+    # hashes leave few to rank, however many texts a language has.
+    hashes = hashed.select("lang", "_hash").distinct().withColumn("_range", F.shiftright("_hash", 52))
+    up_to = Window.partitionBy("lang").orderBy("_range")
+    ranges = hashes.groupBy("lang", "_range").agg(F.count(F.lit(1)).alias("_n")).withColumn("_before", F.sum("_n").over(up_to) - F.col("_n"))
+    first = hashes.join(F.broadcast(ranges.filter(F.col("_before") < max_texts).select("lang", "_range")), ["lang", "_range"])
     order = Window.partitionBy("lang").orderBy("_hash")
-    cut = (
-        hashed.select("lang", "_hash").withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= max_texts)
-        .groupBy("lang").agg(F.max("_hash").alias("_last"))
-    )
-    chosen = hashed.join(F.broadcast(cut), "lang").filter("_hash <= _last").select("lang", "text")
+    least = first.withColumn("_place", F.row_number().over(order)).filter(F.col("_place") <= max_texts).select("lang", "_hash")
+    chosen = hashed.join(F.broadcast(least), ["lang", "_hash"]).dropDuplicates(["lang", "_hash"]).select("lang", "text")
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, Counter] = {}

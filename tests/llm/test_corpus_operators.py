@@ -235,6 +235,17 @@ def test_language_of_odd_texts(spark, docs):
     assert found[:3] == [("und", 0.0)] * 3 and found[3][0] == "en" and 0 <= found[3][1] <= 1
 
 
+@pytest.mark.parametrize("max_texts", [2, 2000])
+def test_copies_do_not_weigh_on_a_language(spark, max_texts):
+    texts = ["one more thing", "the other day", "some words here", "nothing at all"]
+    once, often = (spark.createDataFrame([(t, "en") for t in texts for _ in range(n)] + [(texts[0], "en")] * n, "text string, lang string") for n in (1, 30))
+    learned = [language.learn_profiles(d, max_texts=max_texts) for d in (once.distinct(), once, often.union(once.limit(1)))]
+    assert learned[0] == learned[1] == learned[2]
+    chosen = sorted(once.distinct().select(F.xxhash64("text"), "text").collect())[:max_texts]
+    grams = np.concatenate([language.letter_ngrams(r["text"]) for r in chosen])
+    assert learned[0] == {"en": language.ranked_ngrams(grams).tolist()}
+
+
 def test_page_text_leaves_out_what_stands_beside_the_article(spark):
     # Invented pages of one site; each has its own menu, notice and comments.
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=x>Home %d</a></nav><main><h1>Title &amp; %d</h1>
