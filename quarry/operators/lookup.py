@@ -4,10 +4,12 @@ host-based bucketing."""
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import java_string_hash
@@ -65,26 +67,44 @@ def prefix_totals(
 Client = Callable[[str], "str | None"]
 
 
+def _answers(client: Client, keys: Iterable[str], in_flight: int, pool: ThreadPoolExecutor) -> Iterator["str | None"]:
+    """The client's answers in the order of the keys, with up to ``in_flight`` open requests."""
+    waiting: deque[Future] = deque()
+    for key in keys:
+        if len(waiting) == in_flight:
+            yield waiting.popleft().result()
+        waiting.append(pool.submit(client, key))
+    while waiting:
+        yield waiting.popleft().result()
+
+
 def enrich_per_partition(
     df: DataFrame,
     key: str,
     client_factory: Callable[[], Client],
     answer: str = "answer",
+    clients: int | None = None,
+    in_flight: int = 8,
 ) -> DataFrame:
-    """Look up each distinct ``key`` with one client per partition, keeping answered keys.
-
-    ``client_factory`` runs once per partition inside the task (so connections are opened
-    near the data and never shipped), and the client is called once per distinct key.
+    """Look up each distinct ``key`` in an outside service, keeping answered keys.
+
+    The keys are spread over ``clients`` partitions (by default the session's number of shuffle
+    partitions). ``client_factory`` runs once in each of them, inside the task, so connections
+    are opened near the data and never shipped. The client is called once per key, from
+    several threads: up to ``in_flight`` requests of a client are open at a time, so waiting
+    for one answer does not hold up the next request. A failed request fails the task, and
+    Spark's retry asks again for that partition's keys.
     """
 
     def lookup(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
-        for batch in batches:
-            answers = [client(k) for k in batch[key]]
-            out = pd.DataFrame({key: batch[key], answer: answers})
-            yield out[out[answer].notna()]
+        with ThreadPoolExecutor(in_flight) as pool:
+            for batch in batches:
+                out = pd.DataFrame({key: batch[key], answer: list(_answers(client, batch[key], in_flight, pool))})
+                yield out[out[answer].notna()]
 
-    keys = df.select(key).distinct()
+    clients = clients or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = df.select(key).distinct().repartition(clients, key)
     return keys.mapInPandas(lookup, f"{key} string, {answer} string")
 
 
@@ -102,15 +122,17 @@ class CallSignNormaliser:
         return m.group(1) if m else None
 
 
+def host_bucket(host: Column, buckets: int) -> Column:
+    """Java string hash of the host mod ``buckets``, made non-negative; NULL without a host."""
+    return F.pmod(java_string_hash(host), F.lit(buckets)).cast("int")
+
+
 def host_buckets(df: DataFrame, url: str, buckets: int) -> DataFrame:
-    """Add ``host`` and ``bucket`` (Java string hash of the host mod ``buckets``, made
-    non-negative; NULL without a host) and place every bucket in its own partition.
+    """Add ``host`` and ``bucket`` (see :func:`host_bucket`) and place every bucket in its own partition.
 
     Rows without a host go to one extra partition, so each host lives in exactly one
     partition, ready for per-host processing with ``mapInPandas`` or ``foreachPartition``.
     """
     host = url_host(F.col(url))
-    with_host = df.withColumn("host", host).withColumn(
-        "bucket", F.pmod(java_string_hash(F.col("host")), F.lit(buckets)).cast("int")
-    )
+    with_host = df.withColumn("host", host).withColumn("bucket", host_bucket(F.col("host"), buckets))
     return with_host.repartitionById(buckets + 1, F.coalesce(F.col("bucket"), F.lit(buckets)))

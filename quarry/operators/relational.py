@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_fraction
+from quarry.session import checkpoint_root
 
 
 def count_by(df: DataFrame, keys: Sequence[str | Column], name: str = "count") -> DataFrame:
@@ -116,6 +117,40 @@ def dense_index(df: DataFrame, key: str, index_col: str = "idx", buckets: int |
     )
 
 
+def number_rows(df: DataFrame, order: Sequence[Column], position_col: str = "position") -> DataFrame:
+    """Number all rows 1, 2, 3, ... in a global order, in files or partitions that follow it.
+
+    A range-partitioned sort puts the rows in order; each partition then only needs the number
+    of rows before it, one figure per partition. A random last sort key lets a long run of
+    equal rows spread over several partitions. The sorted rows are checkpointed, since their
+    partitions must not change between counting and numbering.
+    """
+    checkpoint_root(df.sparkSession)
+    placed = (
+        df.withColumn("_tie", F.rand(0)).orderBy(*order, "_tie").drop("_tie")
+        .withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    )
+    # An id holds the partition's number above its 33 low bits and the row's place below.
+    placed = placed.withColumn("_part", F.shiftright("_at", 33)).withColumn("_place", F.col("_at").bitwiseAND((1 << 33) - 1))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    # Starts has one row per partition of the sort, whatever the size of the data.
+    return placed.join(F.broadcast(starts), "_part").select(
+        *df.columns, (F.col("_start") + F.col("_place") + 1).cast("long").alias(position_col)
+    )
+
+
+def equal_group(position: Column, rows: Column, groups: int) -> Column:
+    """Which of ``groups`` consecutive groups (1 is the first) the row at a 1-based ``position``
+    of ``rows`` rows falls in; group sizes differ by at most one, larger groups first."""
+    small, larger = F.floor(rows / groups), rows % groups
+    in_larger = larger * (small + 1)
+    return F.when(position <= in_larger, F.ceil(position / (small + 1))).otherwise(
+        larger + F.ceil((position - in_larger) / small)
+    ).cast("int")
+
+
 def rank_within_groups(
     df: DataFrame, group: Sequence[str], order_col: str, block: int = 4096, rank_col: str = "rank"
 ) -> DataFrame:

@@ -13,13 +13,15 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ml import feature_pipeline, frequency_index, probability_of
-from quarry.operators.relational import hash_split, hash_split_side, select_cast
+from quarry.operators.relational import equal_group, hash_split, hash_split_side, number_rows, select_cast
 from quarry.operators.stats import binary_auc, column_cardinality, describe_columns
-from quarry.session import read_table
+from quarry.session import checkpoint_root, fresh_dir, read_table
+from quarry.sources.files import scan_csv_untyped, typed_by_values
+from quarry.sources.sinks import write_table
 
 CATEGORIES = ("job", "marital", "credit_default", "housing", "poutcome", "loan")
 NUMERIC = ("age", "duration", "previous", "emp_var_rate")
@@ -50,6 +52,20 @@ def fit_features(df: DataFrame) -> PipelineModel:
     return feature_pipeline(CATEGORIES, NUMERIC).fit(df.withColumns({c: F.col(c).cast("double") for c in NUMERIC}))
 
 
+def score_test_split(df: DataFrame) -> tuple[PipelineModel, DataFrame]:
+    """Fit the response model on the train split and score the test split."""
+    rows = fit_features(df).transform(modelling_rows(df))
+    train, test = hash_split(rows, F.col("contact_id"), TRAIN_FRACTION, SEED)
+    lr = LogisticRegression(maxIter=100, regParam=0.0, threshold=0.5, featuresCol="features", labelCol="label")
+    model = Pipeline(stages=[lr]).fit(train)
+    return model, model.transform(test).select(
+        "contact_id",
+        "label",
+        probability_of("probability", 1).alias("probability"),
+        F.col("prediction").cast("double").alias("prediction"),
+    )
+
+
 @dataclass
 class BankModelResult:
     scored: DataFrame
@@ -65,22 +81,48 @@ def train_response_model(df: DataFrame) -> BankModelResult:
     ``label_mapping`` lists the label values by index; indexing is alphabetical, so 'yes'
     is 1.0 whatever its frequency.
     """
-    features = fit_features(df)
     label_indexer = StringIndexer(inputCol="y", outputCol="y_index", stringOrderType="alphabetAsc").fit(df)
-    rows = features.transform(modelling_rows(df))
-    train, test = hash_split(rows, F.col("contact_id"), TRAIN_FRACTION, SEED)
-    lr = LogisticRegression(maxIter=100, regParam=0.0, threshold=0.5, featuresCol="features", labelCol="label")
-    model = Pipeline(stages=[lr]).fit(train)
-    scored = model.transform(test).select(
-        "contact_id",
-        "label",
-        probability_of("probability", 1).alias("probability"),
-        F.col("prediction").cast("double").alias("prediction"),
-    )
+    model, scored = score_test_split(df)
     auc = binary_auc(scored, "probability", F.col("label") == 1.0).first()["auc"]
     return BankModelResult(scored, auc, list(label_indexer.labels), model)
 
 
+def write_call_list(scored: DataFrame, path: str, groups: int = 10) -> DataFrame:
+    """Write scored clients in calling order: the likeliest subscribers first, ties by
+    ``contact_id``, with their ``position`` and their ``decile`` (1 is called first).
+
+    The files follow the order, so a call centre can take them one after the other. Returns
+    the written table.
+    """
+    ordered = number_rows(scored, [F.desc("probability"), F.asc("contact_id")])
+    clients = ordered.withColumn("decile", equal_group(F.col("position"), F.lit(scored.count()), groups))
+    write_table(clients, path)
+    return scored.sparkSession.read.parquet(path)
+
+
+def response_by_decile(clients: DataFrame) -> DataFrame:
+    """Per decile of a call list: clients, subscribers, their share, and ``lift``, that share
+    divided by the share of subscribers in the whole list (NULL if nobody subscribed)."""
+    per_decile = clients.groupBy("decile").agg(
+        F.count(F.lit(1)).alias("clients"), F.count_if(F.col("label") == 1.0).alias("subscribers")
+    )
+    everyone = Window.partitionBy()  # at most ten rows
+    rate = F.col("subscribers") / F.col("clients")
+    overall = F.sum("subscribers").over(everyone) / F.sum("clients").over(everyone)
+    return per_decile.select(
+        "decile", "clients", "subscribers", rate.alias("response_rate"), F.when(overall > 0, rate / overall).alias("lift")
+    )
+
+
+def ingest_contacts(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame:
+    """Load contact files with a header line into a table, replacing an earlier run, with column
+    types taken from the values; ``contact_id`` is a 64-bit number even if all ids are small.
+    Returns the written table."""
+    contacts = scan_csv_untyped(spark, csv_path)
+    write_table(typed_by_values(contacts).withColumn("contact_id", F.col("contact_id").cast("long")), table_path)
+    return spark.read.parquet(table_path)
+
+
 # ---- jobs -----------------------------------------------------------------------------------
 
 
@@ -88,6 +130,13 @@ def response_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_response_model(contacts(spark, data_dir)).scored
 
 
+def call_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score held-out clients, write them in calling order and report the response by tenths."""
+    checkpoint_root(spark)
+    _, scored = score_test_split(contacts(spark, data_dir))
+    return response_by_decile(write_call_list(scored.checkpoint(), fresh_dir(spark, "call-list")))
+
+
 def index_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency_index(contacts(spark, data_dir), [*CATEGORIES, "y"]).select(
         "column_name", "value", "occurrences", "index"

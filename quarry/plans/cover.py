@@ -17,11 +17,30 @@ from pyspark.sql import functions as F
 from quarry.operators.ml import class_metrics, tree_importances
 from quarry.operators.relational import hash_split_side
 from quarry.session import read_table
+from quarry.sources.files import scan_csv_untyped, typed_by_values
+from quarry.sources.sinks import write_table
 
 TRAIN_FRACTION = 0.9
 SEED = 42
 
 
+SAMPLE_COLUMNS = (
+    "sample_id", "elevation", "aspect", "slope", "horizontal_distance_to_hydrology",
+    "vertical_distance_to_hydrology", "horizontal_distance_to_roadways", "hillshade_9am", "hillshade_noon",
+    "hillshade_3pm", "horizontal_distance_to_fire_points",
+    *[f"wilderness_area_{i}" for i in range(4)], *[f"soil_type_{i}" for i in range(40)], "cover_type",
+)
+
+
+def ingest_samples(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame:
+    """Load cell files without a header into a table, replacing an earlier run. Columns are named
+    by position and typed by their values; ids are 64-bit numbers and the label a double. A
+    file with more or fewer columns fails the job. Returns the written table."""
+    cells = typed_by_values(scan_csv_untyped(spark, csv_path, SAMPLE_COLUMNS))
+    write_table(cells.withColumns({"sample_id": F.col("sample_id").cast("long"), "cover_type": F.col("cover_type").cast("double")}), table_path)
+    return spark.read.parquet(table_path)
+
+
 def feature_columns(df: DataFrame) -> list[str]:
     """Every column but the id and the label, in table order."""
     return [c for c in df.columns if c not in ("sample_id", "cover_type")]

@@ -7,7 +7,7 @@ stored. Rankings break ties by key in code-point order so every cut is repeatabl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import text_after_last_slash
@@ -133,9 +133,6 @@ def addresses_per_district(incidents: DataFrame, rsd: float = 0.01) -> DataFrame
     )
 
 
-# ---- jobs over the incidents table -------------------------------------------------------
-
-
 def hour_profile(incidents: DataFrame) -> DataFrame:
     """Incident rows per weekday (as stored, null as the empty string) and hour of day; rows
     whose time is not a valid ``HH:mm`` have a null hour."""
@@ -145,6 +142,75 @@ def hour_profile(incidents: DataFrame) -> DataFrame:
     )
 
 
+CLEAN_COLUMNS = (
+    "incidentnum", "pdid", "occurred_at", "category", "description", "pddistrict", "resolution", "address",
+    "longitude", "latitude",
+)
+
+
+def occurred_at(date: Column, time: Column) -> Column:
+    """The moment, in UTC, of a ``MM/dd/yyyy`` or ``yyyy-MM-dd`` date and an ``HH:mm`` time; NULL
+    if either has another form or the date does not exist."""
+    american, iso = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z", r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+    is_american = date.rlike(american)
+
+    def part(american_group: int, iso_group: int) -> Column:
+        return F.when(is_american, F.regexp_extract(date, american, american_group)).otherwise(
+            F.regexp_extract(date, iso, iso_group)
+        ).try_cast("int")
+
+    year = part(3, 1)
+    known = year.isNotNull() & (year > 0) & time.rlike(r"\A([01][0-9]|2[0-3]):[0-5][0-9]\z")
+    return F.when(known, F.try_make_timestamp(
+        year, part(1, 2), part(2, 3), F.substring(time, 1, 2).try_cast("int"), F.substring(time, 4, 2).try_cast("int"),
+        F.lit(0), F.lit("UTC"),
+    ))
+
+
+def coordinate(text: Column) -> Column:
+    """A plain decimal number as a double; NULL for any other text."""
+    return F.when(text.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), text.try_cast("double"))
+
+
+def typed_incidents(raw: DataFrame) -> DataFrame:
+    """The columns of the clean table. Spaces around a text go, empty texts are NULL and addresses
+    are upper-cased; ``occurred_at`` is NULL without a usable date and time."""
+    text = {c: F.nullif(F.trim(c), F.lit("")) for c in INCIDENT_COLUMNS}
+    return raw.select(
+        *[
+            {
+                "occurred_at": occurred_at(text["date"], text["time"]),
+                "address": F.upper(text["address"]),
+                "longitude": coordinate(text["x"]),
+                "latitude": coordinate(text["y"]),
+            }.get(c, text.get(c)).alias(c)
+            for c in CLEAN_COLUMNS
+        ]
+    )
+
+
+def write_clean_incidents(raw: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Write typed incident reports without repeats, and the raw rows that have no usable date and
+    time, unchanged, to a quarantine; both replace an earlier run. Returns the clean table.
+
+    Repeats are dropped after cleaning, so rows that differ only in padding or in the case of
+    the address count as one.
+    """
+    clean = typed_incidents(raw).filter(F.col("occurred_at").isNotNull()).distinct()
+    write_table(clean, table_path)
+    when = occurred_at(F.trim("date"), F.trim("time"))
+    write_table(raw.filter(when.isNull()), quarantine_path)
+    return raw.sparkSession.read.parquet(table_path)
+
+
+# ---- jobs over the incidents table -------------------------------------------------------
+
+
+def clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "incidents-clean")
+    return write_clean_incidents(read_table(spark, data_dir, "incidents"), f"{root}/incidents", f"{root}/quarantine")
+
+
 def incidents_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_incidents(read_table(spark, data_dir, "incidents"))
 
@@ -234,3 +300,23 @@ SELECT regexp_extract(date, '[^/]*$') AS year, category,
        CAST(count(*) AS BIGINT) AS incident_rows, CAST(count(DISTINCT incidentnum) AS BIGINT) AS incidents
 FROM ({_CLEAN_SQL}) i GROUP BY 1, 2
 """
+
+CLEAN_INCIDENTS_SQL = """
+WITH t AS (
+  SELECT nullif(trim(incidentnum, ' '), '') AS incidentnum, nullif(trim(pdid, ' '), '') AS pdid,
+         trim("date", ' ') AS d, trim("time", ' ') AS t, nullif(trim(category, ' '), '') AS category,
+         nullif(trim(description, ' '), '') AS description, nullif(trim(pddistrict, ' '), '') AS pddistrict,
+         nullif(trim(resolution, ' '), '') AS resolution, upper(nullif(trim(address, ' '), '')) AS address,
+         trim(x, ' ') AS x, trim(y, ' ') AS y
+  FROM incidents),
+m AS (
+  SELECT *, CASE WHEN NOT regexp_full_match(t, '([01][0-9]|2[0-3]):[0-5][0-9]') THEN NULL
+                 WHEN regexp_full_match(d, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(d || ' ' || t, '%m/%d/%Y %H:%M')
+                 WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(d || ' ' || t, '%Y-%m-%d %H:%M')
+            END AS occurred_at
+  FROM t)
+SELECT DISTINCT incidentnum, pdid, occurred_at, category, description, pddistrict, resolution, address,
+       CASE WHEN regexp_full_match(x, '-?[0-9]+([.][0-9]+)?') THEN CAST(x AS DOUBLE) END AS longitude,
+       CASE WHEN regexp_full_match(y, '-?[0-9]+([.][0-9]+)?') THEN CAST(y AS DOUBLE) END AS latitude
+FROM m WHERE occurred_at IS NOT NULL
+"""

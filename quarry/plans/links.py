@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import link_contributions, pagerank, pagerank_convergence
-from quarry.operators.lookup import host_buckets
+from quarry.operators.lookup import host_bucket, host_buckets
 from quarry.session import fresh_dir, read_table
 from quarry.sources.sinks import pair_text, write_text_lines
 
@@ -36,14 +39,27 @@ def partition_urls_job(spark: SparkSession, data_dir: str, buckets: int = 8) ->
     return host_buckets(pages, "url", buckets).select("page_id", "url", "host", "bucket")
 
 
+def _count_hosts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sum ``pages`` per host over one partition sorted by host, holding one host at a time."""
+    last = pd.DataFrame({"host": [], "pages": []})
+    for batch in batches:
+        rows = pd.concat([last, batch]) if len(last) else batch
+        counts = rows.groupby("host", dropna=False, sort=False, as_index=False)["pages"].sum()
+        yield counts.iloc[:-1]
+        last = counts.iloc[-1:]
+    if len(last):
+        yield last
+
+
 def host_report(pages: DataFrame, buckets: int = 8) -> DataFrame:
     """Pages per host, with the host's bucket; pages without a host share one row.
 
-    All pages of a bucket lie in one partition, where each host's are counted; repeated urls are
-    counted before they move.
+    All pages of a bucket lie in one partition, and each host's are counted there without another
+    shuffle; repeated urls are counted before they move.
     """
-    placed = host_buckets(pages.groupBy("url").agg(F.count(F.lit(1)).alias("n")), "url", buckets)
-    return placed.groupBy("host", "bucket").agg(F.sum("n").alias("pages"))
+    placed = host_buckets(pages.groupBy("url").agg(F.count(F.lit(1)).alias("pages")), "url", buckets)
+    counts = placed.select("host", "pages").sortWithinPartitions("host").mapInPandas(_count_hosts, "host string, pages long")
+    return counts.select("host", host_bucket(F.col("host"), buckets).alias("bucket"), "pages")
 
 
 def host_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +99,9 @@ LINK_CONTRIBUTIONS_SQL = """
 WITH deg AS (SELECT src_page, count(*) AS d FROM web_links GROUP BY src_page)
 SELECT l.dst_page AS page, sum(1.0 / deg.d) AS incoming FROM web_links l JOIN deg USING (src_page) GROUP BY 1
 """
+
+HOST_REPORT_SQL = """
+WITH h AS (
+  SELECT nullif(regexp_extract(regexp_extract(url, '^.*?://([^/?#:]*)', 1), '([^@]*)$', 1), '') AS host FROM pages)
+SELECT host, count(*) AS pages FROM h GROUP BY host
+"""

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_fraction
 from quarry.operators import recommend as rec
+from quarry.operators.chains import follow_chains
 from quarry.operators.relational import top_k
 from quarry.session import checkpoint_root, fresh_dir, read_table
 from quarry.sources import plays as parse
+from quarry.sources.files import scan_ordered_lines
 from quarry.sources.sinks import write_table
 
 TRAIN_FRACTION = 0.9
@@ -62,6 +64,38 @@ def ingest_play_lines(lines: DataFrame, table_path: str, quarantine_path: str) -
     return lines.sparkSession.read.parquet(quarantine_path).count()
 
 
+def load_listening_data(spark: SparkSession, plays_path: str, names_path: str, aliases_path: str, root: str) -> DataFrame:
+    """Load the three text inputs into the tables ``plays``, ``names`` and ``aliases`` below
+    ``root``, replacing an earlier run, and put lines that do not parse, unchanged, into
+    ``rejected/<input>``.
+
+    Returns one row per input: ``lines`` read, ``rejected`` and ``loaded``, the rows of its table.
+    All three are taken from the written tables. Of several alias lines for one id the last one
+    is loaded, and its row keeps the number of them in ``alias_lines``.
+    """
+    plays = parse.parse_play_lines(scan_ordered_lines(spark, plays_path))
+    names = parse.parse_name_lines(scan_ordered_lines(spark, names_path))
+    aliases = parse.parse_alias_lines(scan_ordered_lines(spark, aliases_path))
+    tables = {
+        "plays": (plays, plays.filter("valid").select("user", "artist", "count")),
+        "names": (names, names.filter("valid").select("id", "name")),
+        "aliases": (aliases, aliases.filter("valid").groupBy("bad_id").agg(
+            F.max_by("good_id", "place").alias("good_id"), F.count(F.lit(1)).alias("alias_lines")
+        )),
+    }
+    outcome = []
+    for name, (parsed, accepted) in tables.items():
+        write_table(accepted, f"{root}/{name}")
+        write_table(parsed.filter(~F.col("valid")).select("line"), f"{root}/rejected/{name}")
+        loaded = spark.read.parquet(f"{root}/{name}")
+        good_lines = F.sum("alias_lines") if name == "aliases" else F.count(F.lit(1))
+        counts = loaded.agg(F.count(F.lit(1)).alias("loaded"), F.coalesce(good_lines, F.lit(0)).alias("good")).crossJoin(
+            spark.read.parquet(f"{root}/rejected/{name}").agg(F.count(F.lit(1)).alias("rejected"))
+        )
+        outcome.append(counts.select(F.lit(name).alias("input"), (F.col("good") + F.col("rejected")).alias("lines"), "rejected", "loaded"))
+    return outcome[0].union(outcome[1]).union(outcome[2])
+
+
 # ---- jobs -----------------------------------------------------------------------------------
 
 
@@ -131,6 +165,38 @@ def played_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.played_together(resolved, rec.most_played_artist(resolved))
 
 
+def audit_aliases(aliases: DataFrame, names: DataFrame) -> DataFrame:
+    """One row per alias pair with the distinct names of both ids (sorted, empty if none) and
+    ``final_id`` and ``hops``: where following aliases ends, NULL if it runs in a circle.
+
+    Plays are resolved over one alias only, so a pair with more than one hop or none at all
+    points at plays that end up under an id that is itself misspelt.
+    """
+    checkpoint_root(aliases.sparkSession)
+    pairs = aliases.select("bad_id", "good_id").checkpoint()
+    ids = pairs.select(F.explode(F.array("bad_id", "good_id")).alias("artist"))
+    found = rec.names_by_id(names, ids).checkpoint()
+    none = F.array().cast("array<string>")
+
+    def named(side: str) -> DataFrame:
+        return found.select(F.col("id").alias(f"{side}_id"), F.col("names").alias(f"{side}_names"))
+
+    ends = follow_chains(pairs, "bad_id", "good_id")
+    return (
+        pairs.join(ends, "bad_id").join(named("bad"), "bad_id", "left").join(named("good"), "good_id", "left")
+        .select(
+            "bad_id", "good_id", F.coalesce("bad_names", none).alias("bad_names"),
+            F.coalesce("good_names", none).alias("good_names"),
+            F.col("final").alias("final_id"), F.col("hops").cast("int").alias("hops"),
+        )
+    )
+
+
+def audit_aliases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = listening_data(spark, data_dir)
+    return audit_aliases(data.aliases, data.names)
+
+
 def popularity_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out plays scored by their artist's training plays (NULL if never in training)."""
     train, test = listening_data(spark, data_dir).split()
@@ -189,19 +255,21 @@ class RecommendationResult:
     recommendations: DataFrame
 
 
-def recommend_for_user(data: ListeningData, users: DataFrame, n: int = 5) -> RecommendationResult:
-    """Fit the factor model on all plays and list ``n`` named artists for the given users,
-    beside the names of the artists they already played."""
-    resolved = data.resolved
-    model = rec.fit_factors(resolved.select("user", "artist", "count"))
+def recommend_for_user(plays: DataFrame, names: DataFrame, users: DataFrame, n: int = 5) -> RecommendationResult:
+    """Fit the factor model on all resolved ``plays`` and list ``n`` named artists for the given
+    users, beside the names of the artists they already played."""
+    model = rec.fit_factors(plays)
     top = rec.recommend_top_n(model, n, users=users.select("user"))
-    history = user_history_names(resolved, data.names, users)
-    return RecommendationResult(history, rec.with_names(top, data.names))
+    return RecommendationResult(user_history_names(plays, names, users), rec.with_names(top, names))
 
 
 def artist_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommend for the most active user. The plays are parsed and resolved once: picking the
+    user, fitting and the history all read the checkpointed result."""
+    checkpoint_root(spark)
     data = listening_data(spark, data_dir)
-    result = recommend_for_user(data, rec.most_active_user(data.resolved))
+    plays = data.resolved.select("user", "artist", "count").checkpoint()
+    result = recommend_for_user(plays, data.names, rec.most_active_user(plays))
     result.history.orderBy("artist", "name").show(truncate=False)
     return result.recommendations.select("rank", "artist", "score", "names")
 
@@ -314,3 +382,17 @@ pairs AS (
   FROM test p JOIN neg n ON p."user" = n."user" GROUP BY p."user")
 SELECT "user", CAST(pairs AS BIGINT) AS pairs, CAST(correct AS BIGINT) AS correct, correct / pairs AS auc FROM pairs
 """
+
+ALIAS_AUDIT_SQL = f"""
+WITH RECURSIVE a AS ({ALIASES_SQL}),
+walk AS (
+  SELECT bad_id, good_id AS node, 1 AS hops FROM a
+  UNION ALL
+  SELECT w.bad_id, a.good_id, w.hops + 1 FROM walk w JOIN a ON w.node = a.bad_id
+  WHERE w.hops <= (SELECT count(*) FROM a)),
+ends AS (SELECT bad_id, node AS final_id, hops FROM walk WHERE node NOT IN (SELECT bad_id FROM a)),
+n AS (SELECT id, list_sort(list(DISTINCT name)) AS names FROM ({NAMES_SQL}) x GROUP BY id)
+SELECT a.bad_id, a.good_id, coalesce(b.names, []::VARCHAR[]) AS bad_names,
+       coalesce(g.names, []::VARCHAR[]) AS good_names, e.final_id, e.hops
+FROM a LEFT JOIN n b ON a.bad_id = b.id LEFT JOIN n g ON a.good_id = g.id LEFT JOIN ends e ON a.bad_id = e.bad_id
+"""

@@ -56,33 +56,41 @@ def play_pairs(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def parse_artist_names(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """``id<TAB>name`` lines to ``id``, ``name``.
+def parse_name_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``id``, ``name`` and ``valid`` to ``id<TAB>name`` lines.
 
-    The line is split at its first tab; lines with no tab or a non-integer id are dropped.
+    The line is split at its first tab; a line with no tab or a non-integer id is not valid.
     The name is trimmed of characters at or below U+0020 at both ends; further tabs inside it
-    stay; empty names are kept; an id may appear with several names.
+    stay; it may be empty.
     """
     parts = F.split(F.col(line_col), "\t", 2)
-    ident = strict_int(parts[0])
-    return (
-        lines.select(ident.alias("id"), F.get(parts, 1).alias("rest"))
-        .filter(F.col("id").isNotNull() & F.col("rest").isNotNull())
-        .select("id", trim_control(F.col("rest")).alias("name"))
+    ident, rest = strict_int(parts[0]), F.get(parts, 1)
+    return lines.withColumns(
+        {"id": ident, "name": trim_control(rest), "valid": F.coalesce(ident.isNotNull() & rest.isNotNull(), F.lit(False))}
     )
 
 
-def parse_artist_aliases(lines: DataFrame, line_col: str = "line", order_col: str = "line_no") -> DataFrame:
-    """``bad<TAB>good`` lines to one ``good_id`` per ``bad_id``; the last line wins.
+def parse_artist_names(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Valid name lines as ``id``, ``name``; an id may appear with several names."""
+    return parse_name_lines(lines, line_col).filter("valid").select("id", "name")
+
+
+def parse_alias_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``bad_id``, ``good_id`` and ``valid`` to ``bad<TAB>good`` lines.
 
-    Lines with an empty first field, fewer than two fields or non-integer first two fields are
-    skipped; extra fields are ignored. "Last" is the highest ``order_col``. A target may itself
-    be a bad id; it is kept as written.
+    A line is valid when its first two fields are integers; extra fields are ignored.
     """
     parts = F.split(F.col(line_col), "\t", -1)
-    bad = strict_int(parts[0])
-    good = strict_int(F.get(parts, 1))
-    pairs = lines.select(bad.alias("bad_id"), good.alias("good_id"), F.col(order_col).alias("_order")).filter(
-        F.col("bad_id").isNotNull() & F.col("good_id").isNotNull()
+    bad, good = strict_int(parts[0]), strict_int(F.get(parts, 1))
+    return lines.withColumns(
+        {"bad_id": bad, "good_id": good, "valid": F.coalesce(bad.isNotNull() & good.isNotNull(), F.lit(False))}
     )
-    return pairs.groupBy("bad_id").agg(F.max_by("good_id", "_order").alias("good_id"))
+
+
+def parse_artist_aliases(lines: DataFrame, line_col: str = "line", order_col: str = "line_no") -> DataFrame:
+    """Valid alias lines as one ``good_id`` per ``bad_id``; the last line wins.
+
+    "Last" is the highest ``order_col``. A target may itself be a bad id; it is kept as written.
+    """
+    pairs = parse_alias_lines(lines, line_col).filter("valid")
+    return pairs.groupBy("bad_id").agg(F.max_by("good_id", order_col).alias("good_id"))

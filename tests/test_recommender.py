@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import recommend as rec
+from quarry.operators.chains import follow_chains
 from quarry.plans import recommender as plan
 from quarry.sources import plays as parse
 from tests.oracle import assert_same, duckdb_rows
@@ -206,3 +208,24 @@ def test_top_n_orders_tied_artists_by_id(spark):
     recs = rec.recommend_top_n(model, 5).filter("user = 1").orderBy("rank").collect()
     tied = [r.artist for r in recs if r.artist >= 30]
     assert tied == [30, 31, 32, 33, 34]
+
+
+def test_alias_chains_and_circles(spark, sf_small):
+    pairs = [(1, 2), (2, 3), (4, 4), (5, 6), (6, 7), (7, 5), (8, 5), (20, 21), (22, 21)]
+    chain = [(i, i + 1) for i in range(1000, 4000)]
+    aliases = spark.createDataFrame(pairs + chain, "bad_id int, good_id int")
+    names = spark.createDataFrame([(2, "b"), (2, "a"), (2, "a"), (3, "")], "id int, name string")
+    got = {r.bad_id: (r.good_id, r.bad_names, r.good_names, r.final_id, r.hops) for r in plan.audit_aliases(aliases, names).collect()}
+    assert got[1] == (2, [], ["a", "b"], 3, 2)
+    assert got[2] == (3, ["a", "b"], [""], 3, 1)
+    assert [got[i][3:] for i in (4, 5, 6, 7, 8)] == [(None, None)] * 5
+    assert got[20][3:] == got[22][3:] == (21, 1)
+    assert got[1000][3:] == (4000, 3000) and got[3999][3:] == (4000, 1)
+    assert len(got) == len(pairs) + len(chain)
+    assert follow_chains(aliases.limit(0), "bad_id", "good_id").count() == 0
+    assert_same(plan.audit_aliases_job(spark, sf_small), sf_small, plan.ALIAS_AUDIT_SQL)
+
+
+def test_alias_audit_on_odd_tables(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    assert_same(plan.audit_aliases_job(spark, odd), odd, plan.ALIAS_AUDIT_SQL)
