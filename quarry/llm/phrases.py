@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from quarry.session import checkpoint_root, fresh_dir, read_table
 
 #: Bytes of text that are encoded together.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 23
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 NEXT_PIECE = re.compile(b"[" + re.escape(PIECE_ENDS) + b"]")
 KIND = np.zeros(256, np.uint8)
@@ -40,22 +40,21 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 Batches = Iterator[pa.RecordBatch]
 
 
-def encode(text: bytes) -> tuple[bytes, bytes]:
-    """The distinct words of a text, joined by spaces, and its words as their 32-bit numbers, with
-    -1 between pieces."""
+def encode(text: bytes) -> tuple[list[bytes], np.ndarray]:
+    """The distinct words of a text, and its words as their numbers, with -1 between pieces."""
     raw = np.frombuffer(text, np.uint8)
     kind = KIND[raw]
     is_word = kind == 0
     edges = np.flatnonzero(np.diff(is_word, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
-        return b"", b""
+        return [], np.empty(0, np.int32)
     offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
     found = pa.BinaryArray.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(LOWER[raw[is_word]])])
     coded = found.dictionary_encode()
     pieces = np.cumsum(kind == 2)[starts]
     codes = np.insert(coded.indices.to_numpy().astype(np.int32), np.flatnonzero(np.diff(pieces)) + 1, -1)
-    return b" ".join(coded.dictionary.to_pylist()), codes.tobytes()
+    return coded.dictionary.to_pylist(), codes
 
 
 def parts(text: bytes, size: int) -> Iterator[bytes]:
@@ -77,13 +76,17 @@ def to_blocks(shards: int, block: int) -> Callable[[Batches], Batches]:
             nonlocal dealt
             langs, blocks = list(waiting), [encode(b"\n".join(t)) for t in waiting.values()]
             if dealt is None:  # tasks start with different shards
-                dealt = xxhash.xxh3_64_intdigest(blocks[0][1])
+                dealt = xxhash.xxh3_64_intdigest(blocks[0][1].tobytes())
             numbers = [(dealt + i) % shards for i in range(len(langs))]
             dealt += len(langs)
             waiting.clear()
             return pa.RecordBatch.from_arrays(
-                [pa.array(langs), pa.array(numbers, pa.int32()), pa.array([w for w, _ in blocks], pa.binary()), pa.array([c for _, c in blocks], pa.binary())],
-                ["lang", "shard", "words", "codes"],
+                [
+                    pa.array(langs), pa.array(numbers, pa.int32()), pa.array([b" ".join(w) for w, _ in blocks], pa.binary()),
+                    pa.array([word_hashes(lang, w).tobytes() for lang, (w, _) in zip(langs, blocks)], pa.binary()),
+                    pa.array([c.tobytes() for _, c in blocks], pa.binary()),
+                ],
+                ["lang", "shard", "words", "hashes", "codes"],
             )
 
         for batch in batches:
@@ -106,21 +109,18 @@ def word_hashes(lang: str, words: list[bytes]) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(start + w) for w in words), np.uint64, len(words))
 
 
-def blocks_of(batches: Batches) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
-    for batch in batches:
-        for lang, words, codes in zip(batch["lang"], batch["words"], batch["codes"]):
-            if len(codes.as_buffer()):
-                yield lang.as_py(), words.as_py().split(b" "), np.frombuffer(codes.as_buffer(), np.int32)
+def numbers(column: pa.BinaryArray, kind: type) -> Iterator[np.ndarray]:
+    return (np.frombuffer(value.as_buffer(), kind) for value in column)
 
 
 def count_words(batches: Batches) -> Batches:
     """Occurrences of each word of a block: ``lang, word, hash, n``."""
-    for lang, words, codes in blocks_of(batches):
-        counts = np.bincount(codes[codes >= 0], minlength=len(words))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(words)), pa.array(words, pa.binary()).cast(pa.string()), pa.array(word_hashes(lang, words).view(np.int64)), pa.array(counts)],
-            ["lang", "word", "hash", "n"],
-        )
+    for batch in batches:
+        for lang, words, hashes, codes in zip(batch["lang"], batch["words"], numbers(batch["hashes"], np.int64), numbers(batch["codes"], np.int32)):
+            if len(codes):
+                counts, words = np.bincount(codes[codes >= 0], minlength=len(hashes)), words.as_py().split(b" ")
+                columns = [pa.array([lang.as_py()] * len(words)), pa.array(words, pa.binary()).cast(pa.string()), pa.array(hashes), pa.array(counts)]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "word", "hash", "n"])
 
 
 class Frequent:
@@ -128,11 +128,11 @@ class Frequent:
 
     def __init__(self, bits: int, packed: np.ndarray | None = None):
         self.bits = bits
-        self.packed = np.zeros(2 ** (bits - 3), np.uint8) if packed is None else packed
+        self.packed = np.zeros(2 ** (bits - 6), np.uint64) if packed is None else packed
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
         slots = hashes >> np.uint64(64 - self.bits)
-        return (self.packed[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        return (self.packed[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
 
     def __reduce__(self):
         # Mostly zeros while the set is small, so it travels compressed.
@@ -140,36 +140,41 @@ class Frequent:
 
 
 def _unpacked(bits: int, data: bytes) -> Frequent:
-    return Frequent(bits, np.frombuffer(zlib.decompress(data), np.uint8))
+    return Frequent(bits, np.frombuffer(zlib.decompress(data), np.uint64))
 
 
-def count_phrases(now: Frequent, cycle_ago: Frequent, longest: int) -> Callable[[Batches], Batches]:
+def count_phrases(now: Frequent, cycle_ago: Frequent, longest: int, scan: int) -> Callable[[Batches], Batches]:
     """Occurrences in a block of every phrase that takes part in this scan: ``prefix`` (the hash of
-    all its words but the last), ``last`` (the hash of that) and ``n``.
+    all its words but the last), ``last`` (the hash of that), ``n`` and ``since``, the number of
+    the scan times 8 plus the phrase's length.
 
     A phrase takes part if its two shorter phrases pass the filter of ``now``, but did not a
     full cycle of scans ago, when it would have started before.
     """
 
     def run(batches: Batches) -> Batches:
-        for lang, words, codes in blocks_of(batches):
-            word = np.append(word_hashes(lang, words), np.uint64(0))[codes]  # code -1 is the last entry
-            phrase, often, before = word, (codes >= 0) & now.has(word), (codes >= 0) & cycle_ago.has(word)
-            for length in range(2, longest + 1):
-                at = np.flatnonzero(often[:-1] & often[1:])
-                if not len(at):
-                    break
-                started = before[at] & before[at + 1]
-                prefix, last = phrase[at], word[at + length - 1]
-                whole = prefix * FACTOR + last
-                fresh = np.flatnonzero(~started)
-                _, first, n = np.unique(whole[fresh], return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(prefix[fresh][first].view(np.int64)), pa.array(last[fresh][first].view(np.int64)), pa.array(n)], ["prefix", "last", "n"]
-                )
-                size = len(phrase) - 1
-                phrase, often, before = np.zeros(size, np.uint64), np.zeros(size, bool), np.zeros(size, bool)
-                phrase[at], often[at], before[at] = whole, now.has(whole), started & cycle_ago.has(whole)
+        for batch in batches:
+            for hashes, codes in zip(numbers(batch["hashes"], np.uint64), numbers(batch["codes"], np.int32)):
+                # Code -1 is the last entry: no word, and never frequent.
+                word = np.append(hashes, np.uint64(0))[codes]
+                often, before = (np.append(known.has(hashes), False)[codes] for known in (now, cycle_ago))
+                phrase = word
+                for length in range(2, longest + 1):
+                    at = np.flatnonzero(often[:-1] & often[1:])
+                    if not len(at):
+                        break
+                    started = before[at] & before[at + 1]
+                    prefix, last = phrase[at], word[at + length - 1]
+                    whole = prefix * FACTOR + last
+                    fresh = np.flatnonzero(~started)
+                    if len(fresh):
+                        _, first, n = np.unique(whole[fresh], return_index=True, return_counts=True)
+                        columns = [prefix[fresh][first].view(np.int64), last[fresh][first].view(np.int64), n, np.full(len(n), 8 * scan + length, np.int32)]
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["prefix", "last", "n", "since"])
+                    if length < longest:
+                        size = len(phrase) - 1
+                        phrase, often, before = np.zeros(size, np.uint64), np.zeros(size, bool), np.zeros(size, bool)
+                        phrase[at], often[at], before[at] = whole, now.has(whole), started & cycle_ago.has(whole)
 
     return run
 
@@ -199,7 +204,7 @@ class Tables:
 
 
 def frequent_phrases(
-    documents: DataFrame, threshold: int = 100, longest: int = 5, shards: int = 4, bits: int = 25, lang: str = "lang", text: str = "text"
+    documents: DataFrame, threshold: int = 100, longest: int = 5, shards: int = 2, bits: int = 25, lang: str = "lang", text: str = "text"
 ) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``longest`` words with at least ``threshold`` occurrences in their
     language (``lang, phrase, length, n``; overlaps count), and the words of each language
@@ -214,71 +219,69 @@ def frequent_phrases(
     checkpoint_root(spark)
     tables, folder = Tables(spark), fresh_dir(spark, "phrase-blocks")
     plain = documents.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).cast("binary").alias("text"))
-    plain.mapInArrow(to_blocks(shards, BLOCK_BYTES), "lang string, shard int, words binary, codes binary").write.partitionBy("shard").option("compression", "zstd").parquet(folder)
-    blocks = spark.read.schema("lang string, words binary, codes binary, shard int").parquet(folder)
+    plain.mapInArrow(to_blocks(shards, BLOCK_BYTES), "lang string, shard int, words binary, hashes binary, codes binary").write.partitionBy("shard").option("compression", "zstd").parquet(folder)
+    blocks = spark.read.schema("lang string, words binary, hashes binary, codes binary, shard int").parquet(folder)
 
     word_tables: list[str] = []
     filters = [Frequent(bits)]
-    state, done = None, []
+    state = None
     try:
         scan = 0
         while scan < shards or (filters[scan].packed != filters[scan - shards].packed).any():
             shard = blocks.filter(F.col("shard") == scan % shards)
             often = []
             if scan < shards:
-                word_tables.append(tables.write(shard.mapInArrow(count_words, "lang string, word string, hash long, n long").groupBy("lang", "word", "hash").agg(F.sum("n").alias("n"))))
-                often.append(_words(spark, word_tables).filter(F.col("n") >= threshold).select("hash"))
+                word_tables.append(tables.write(shard.drop("shard").mapInArrow(count_words, "lang string, word string, hash long, n long").groupBy("lang", "word", "hash").agg(F.sum("n").alias("n"))))
+                so_far = _union(spark, word_tables).groupBy("hash").agg(F.sum("n").alias("n"))
+                often.append(so_far.filter(F.col("n") >= threshold).select("hash"))
             if filters[scan].packed.any():
-                counted = shard.mapInArrow(count_phrases(filters[scan], filters[max(scan - shards, 0)], longest), "prefix long, last long, n long")
-                counted = counted.withColumn("since", F.lit(scan))
+                counted = shard.select("hashes", "codes").mapInArrow(
+                    count_phrases(filters[scan], filters[max(scan - shards, 0)], longest, scan), "prefix long, last long, n long, since int"
+                )
                 if state:
-                    counted = counted.union(spark.table(state).filter(~F.col("complete")).select("prefix", "last", "n", "since"))
+                    counted = counted.union(spark.table(state))
                 counted = counted.groupBy("prefix", "last").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
-                complete = F.col("since") <= scan - shards + 1
-                old, state = state, tables.write(counted.withColumn("complete", complete).filter(~complete | (F.col("n") >= threshold)))
-                done.append(tables.write(spark.table(state).filter("complete").select("prefix", "last", "n")))
+                # After a full cycle a count is final, and rare phrases go.
+                complete = F.col("since") < 8 * (scan - shards + 2)
+                old, state = state, tables.write(counted.filter(~complete | (F.col("n") >= threshold)))
                 tables.drop([old] if old else [])
-                found = spark.table(state).filter(F.col("n") >= threshold).select("prefix", "last")
+                found = spark.table(state).filter((F.col("n") >= threshold) & (F.col("since") % 8 < longest)).select("prefix", "last")
                 often.append(found.mapInArrow(add_hash, "prefix long, last long, hash long").select("hash"))
             filters.append(_with(filters[scan], often))
             scan += 1
-        if state:
-            done.append(tables.write(spark.table(state).filter(~F.col("complete") & (F.col("n") >= threshold)).select("prefix", "last", "n")))
-        words = _words(spark, word_tables)
+        words = _union(spark, word_tables).groupBy("lang", "word", "hash").agg(F.sum("n").alias("n"))
         totals = words.groupBy("lang").agg(F.sum("n").alias("total")).checkpoint()
-        return _named(spark, words.filter(F.col("n") >= threshold), done, longest).checkpoint(), totals
+        phrases = spark.table(state).filter(F.col("n") >= threshold).select("prefix", "last", "n") if state else None
+        return _named(words.filter(F.col("n") >= threshold), phrases, longest).checkpoint(), totals
     finally:
         tables.drop(tables.names)
 
 
-def _words(spark: SparkSession, names: list[str]) -> DataFrame:
+def _union(spark: SparkSession, names: list[str]) -> DataFrame:
     rows = spark.table(names[0])
     for name in names[1:]:
         rows = rows.union(spark.table(name))
-    return rows.groupBy("lang", "word", "hash").agg(F.sum("n").alias("n"))
+    return rows
 
 
 def _with(known: Frequent, often: list[DataFrame]) -> Frequent:
-    """The filter with further hashes set. At most one row per byte of the filter is collected."""
+    """The filter with further hashes set. At most one row per 64 bits of it is collected."""
+    hashes = often[0] if len(often) == 1 else often[0].union(often[1])
+    slot = F.shiftrightunsigned("hash", 64 - known.bits)
+    bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
+    added = hashes.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
     packed = known.packed.copy()
-    for hashes in often:
-        slot = F.shiftrightunsigned("hash", 64 - known.bits)
-        bit = F.expr("shiftleft(1, cast(slot & 7 as int))")
-        for row in hashes.select(slot.alias("slot")).groupBy(F.shiftright("slot", 3).alias("at")).agg(F.bit_or(bit).alias("bits")).toLocalIterator():
-            packed[row["at"]] |= row["bits"]
+    packed[added["at"].to_numpy()] |= added["bits"].to_numpy().view(np.uint64)
     return Frequent(known.bits, packed)
 
 
-def _named(spark: SparkSession, words: DataFrame, done: list[str], longest: int) -> DataFrame:
+def _named(words: DataFrame, phrases: DataFrame | None, longest: int) -> DataFrame:
     """Frequent words and phrases with their text, each made of its prefix's and its last word."""
     level = words.select("hash", "lang", F.col("word").alias("phrase"), F.lit(1).alias("length"), "n").checkpoint()
-    if not done:
+    if phrases is None:
         return level.drop("hash")
     last, every = level.select(F.col("hash").alias("last"), F.col("phrase").alias("word")), level
-    phrases = spark.table(done[0])
-    for name in done[1:]:
-        phrases = phrases.union(spark.table(name))
-    phrases = phrases.mapInArrow(add_hash, "prefix long, last long, n long, hash long").join(last, "last")
+    phrases = phrases.mapInArrow(add_hash, "prefix long, last long, n long, hash long").join(last, "last").checkpoint()
     for length in range(2, longest + 1):
         shorter = level.select(F.col("hash").alias("prefix"), "lang", "phrase")
         level = phrases.join(shorter, "prefix").select(
@@ -289,7 +292,7 @@ def _named(spark: SparkSession, words: DataFrame, done: list[str], longest: int)
 
 
 def collocations(
-    documents: DataFrame, threshold: int = 100, longest: int = 5, top: int = 2000, share: int = 100, shards: int = 4,
+    documents: DataFrame, threshold: int = 100, longest: int = 5, top: int = 2000, share: int = 100, shards: int = 2,
     lang: str = "lang", text: str = "text",
 ) -> DataFrame:
     """The ``top`` phrases of 2 to ``longest`` words of each language whose words belong together.
