@@ -5,7 +5,9 @@ rest: a node picks pairs of minwise tokens at random, and a document descends to
 of its pairs names, so similar documents meet in many nodes and others soon part. Nodes branch
 until they are small; their members are compared exhaustively by sketch. A large node compares its
 members with one of them, its leader. Those that nearly equal it go no deeper, since whatever
-resembles them also resembles the leader; so a large group of near copies does not branch on and on.
+resembles them also resembles the leader. If the leader resembles all but a few members, the node
+does not branch either: it already joins the others, and the few are compared with all members. So
+a large group of close or loose copies does not branch on and on.
 Nodes that are still large at the last level are compared in blocks, which spread over many tasks.
 What these comparisons connect is compared again on the full sets, and only confirmed links count.
 """
@@ -209,10 +211,9 @@ def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
             same = (sketches == read_sketches(part["leader_sketch"])).sum(axis=1)
             alike = same >= least_shared
             a, b = stars(ids[alike], part["leader"].to_numpy()[alike])
-            yield pd.DataFrame({"node": None, "id": a, "leader": b})
-            apart = same < CLOSE * TOKENS
-            for child in branch(part["node"].to_numpy()[apart].view(np.uint64), sketches[apart], LATER_BRANCHES):
-                yield pd.DataFrame({"node": child.view(np.int64), "id": ids[apart], "leader": None})
+            yield pd.DataFrame({"node": None, "id": a, "leader": b, "same": 0, "children": None})
+            children = branch(part["node"].to_numpy().view(np.uint64), sketches, LATER_BRANCHES)
+            yield pd.DataFrame({"node": part["node"], "id": ids, "leader": None, "same": same, "children": list(np.stack(children, 1).view(np.int64))})
 
     def compare(members: DataFrame) -> DataFrame:
         dealt = members.repartition(partitions, "node").sortWithinPartitions("node", "id")
@@ -225,19 +226,27 @@ def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
     rows, level, found = sketches.mapInPandas(plant, "node long, id long").checkpoint(), FIRST_LEVEL, []
     while True:
         sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min_by("id", F.xxhash64("id")).alias("leader")).filter("n > 1").checkpoint()
-        small = sizes.filter(F.col("n") <= NODE_SIZE)
-        found.append(compare(rows.join(small.select("node"), "node").join(sketches, "id")).checkpoint())
+        small = rows.join(sizes.filter(F.col("n") <= NODE_SIZE).select("node"), "node").select("node", "id")
         large = sizes.filter(F.col("n") > NODE_SIZE).select("node", "leader")
+        if level < DEEPEST and large.head(1):
+            leaders = large.join(sketches.toDF("leader", "leader_sketch"), "leader")
+            both = rows.join(leaders, "node").join(sketches, "id").mapInPandas(descend, "node long, id long, leader long, same int, children array<long>").checkpoint()
+            found.append(both.filter("node is null").select(F.col("id").alias("a"), F.col("leader").alias("b")))
+            members = both.filter("node is not null").withColumn("other", F.col("same") < least_shared)
+            others = members.groupBy("node").agg(F.count_if("other").alias("others"), F.ceil(F.count(F.lit(1)) / NODE_SIZE).cast("int").alias("blocks"))
+            members = members.join(others, "node")
+            block = F.when(F.col("other"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
+            few = members.filter((F.col("others") > 0) & (F.col("others") <= NODE_SIZE)).select("node", "id", F.explode(block).alias("block"))
+            small = small.union(few.select(F.xxhash64("node", "block"), "id"))
+        found.append(compare(small.join(sketches, "id").select("node", "id", "sketch")).checkpoint())
         if not large.head(1):
             break
         if level >= DEEPEST:
             members = rows.join(large.select("node"), "node").join(sketches, "id").withColumnRenamed("node", "group")
             found.append(links_in_blocks(members, NODE_SIZE, compare_blocks).checkpoint())
             break
-        leaders = large.join(sketches.toDF("leader", "leader_sketch"), "leader")
-        both = rows.join(leaders, "node").join(sketches, "id").mapInPandas(descend, "node long, id long, leader long").checkpoint()
-        found.append(both.filter("node is null").select("id", "leader"))
-        rows, level = both.filter("node is not null").select("node", "id"), level + 1
+        onward = members.filter((F.col("others") > NODE_SIZE) & (F.col("same") < CLOSE * TOKENS))
+        rows, level = onward.select(F.explode("children").alias("node"), "id").checkpoint(), level + 1
     links = found[0]
     for more in found[1:]:
         links = links.union(more)
