@@ -12,6 +12,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,8 @@ from quarry.session import read_table
 REMEMBERED_WORDS = 200_000
 #: Characters of text pre-split before their new words are encoded together.
 CHUNK_CHARS = 4_000_000
+#: Rows that a worker returns at a time.
+RETURNED_ROWS = 500
 
 
 def byte_symbols() -> list[str]:
@@ -163,18 +166,20 @@ def encode_texts(documents: DataFrame, vocabulary: str, text: str = "text") -> D
     A null or empty text has no ids. Columns of these names in the input are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    names = ["ids", "ids_sha256", "decoded_sha256"]
 
     @F.pandas_udf("ids array<int>, ids_sha256 string, decoded_sha256 string")
     def encode(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder(shared.value)
         for part in parts:
-            rows = [
+            encoded = (
                 (np.frombuffer(ids, "<i4"), hashlib.sha256(ids).hexdigest(), hashlib.sha256(back.encode()).hexdigest())
                 for ids, back in encoder.encode_batch(part)
-            ]
-            yield pd.DataFrame(rows, columns=["ids", "ids_sha256", "decoded_sha256"])
+            )
+            # Results leave in small parts, so that they never pile up beside the texts.
+            while rows := list(islice(encoded, RETURNED_ROWS)):
+                yield pd.DataFrame(rows, columns=names)
 
-    names = ["ids", "ids_sha256", "decoded_sha256"]
     others = [c for c in documents.columns if c not in names]
     return documents.select(*others, encode(text).alias("_encoded")).select(*others, *[f"_encoded.{n}" for n in names])
 
