@@ -65,7 +65,7 @@ def test_a_full_filter_changes_no_count(spark):
     docs = made_up(9, 80)
     df = spark.createDataFrame(docs, "lang string, text string").repartition(3)
     rows = lambda bits: sorted(map(tuple, phrases.frequent_phrases(df, 4, bits=bits)[0].collect()))
-    assert rows(4) == rows(25)
+    assert rows(6) == rows(25)
 
 
 def test_scores_beyond_64_bits(spark, monkeypatch):
