@@ -38,6 +38,7 @@ class LineRuns:
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.folder = fresh_dir(spark, "line-runs")
         self.levels: list[list[str]] = []
+        self.names: list[str] = []
 
     def _write(self, hashes: DataFrame) -> str:
         name = f"line_run_{uuid.uuid4().hex}"
@@ -45,6 +46,7 @@ class LineRuns:
             hashes.repartition(self.buckets, "hash").write.bucketBy(self.buckets, "hash").sortBy("hash")
             .option("path", f"{self.folder}/{name}").saveAsTable(name)
         )
+        self.names.append(name)
         return name
 
     def add(self, lines: DataFrame) -> DataFrame:
@@ -61,6 +63,12 @@ class LineRuns:
         self._compact()
         return added
 
+    def forget(self) -> None:
+        """Take the runs out of the session's catalog."""
+        for name in self.names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.names, self.levels = [], []
+
     def _compact(self) -> None:
         for depth in range(len(self.levels)):
             if len(self.levels[depth]) < self.runs_per_level:
@@ -104,7 +112,10 @@ def repeated_lines(documents: DataFrame, batches: int = 4, text: str = "text") -
         first = added if first is None else first.union(added)
     # Both columns are join keys: a line that many documents share spreads over all tasks.
     repeats = lines.select("doc_id", "hash").join(first, ["doc_id", "hash"], "left_anti")
-    return repeats.groupBy("doc_id").agg(F.collect_set("hash").alias("repeated"))
+    folder = fresh_dir(spark, "repeated-lines")
+    repeats.groupBy("doc_id").agg(F.collect_set("hash").alias("repeated")).write.parquet(folder)
+    runs.forget()
+    return spark.read.schema("doc_id long, repeated array<binary>").parquet(folder)
 
 
 def drop_lines(text: bytes | None, repeated) -> tuple[bytes, int, int]:
@@ -131,10 +142,10 @@ def dedup_lines(documents: DataFrame, batches: int = 4, text: str = "text") -> D
         return pa.StructArray.from_arrays(columns, ["text", "n_lines", "n_dropped"])
 
     drop_udf = F.arrow_udf(drop, "text string, n_lines long, n_dropped long")
-    repeated = repeated_lines(documents, batches, text).withColumnRenamed("doc_id", "_id")
+    repeated = repeated_lines(documents, batches, text).toDF("_id", "_repeated")
     others = [c for c in documents.columns if c not in ("n_lines", "n_dropped")]
     joined = documents.select(others).join(repeated, F.col("doc_id") == F.col("_id"), "left")
-    new = joined.withColumn("_new", drop_udf(F.col(text).cast("binary"), "repeated"))
+    new = joined.withColumn("_new", drop_udf(F.col(text).cast("binary"), "_repeated"))
     return new.select(*[F.col("_new.text").alias(c) if c == text else F.col(c) for c in others], "_new.n_lines", "_new.n_dropped")
 
 
