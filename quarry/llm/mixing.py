@@ -12,13 +12,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_root, read_table
 
 #: A source has a block per so many words, and at most so many blocks however large it grows.
-BLOCK_WORDS, MOST_BLOCKS = 20_000, 4_096
+BLOCK_WORDS, MOST_BLOCKS = 20_000, 65_536
+#: The mix has a shard per so many words, and at most so many shards.
+SHARD_WORDS, MOST_SHARDS = 2_000_000, 16_384
 
 
 def count_words(text: Column) -> Column:
@@ -67,11 +70,25 @@ def split_quotas(quotas: np.ndarray, shards: int, seed: int) -> np.ndarray:
     return out
 
 
+def block_shards(split: np.ndarray, blocks: Sequence[int]) -> pa.Table:
+    """The shards that draw each block of each source, one per pass over the source.
+
+    Shards draw a source's blocks in order, beginning anew after the last; ``split`` has the number
+    of blocks of every source (columns) for every shard."""
+    columns: tuple[list, list, list] = [], [], []
+    for source_no, (quota, n) in enumerate(zip(split.T, blocks)):
+        drawn = np.repeat(np.arange(len(split)), quota)
+        used = range(min(n, len(drawn)))
+        for column, values in zip(columns, ([source_no] * len(used), used, [drawn[block::n] for block in used])):
+            column += values
+    return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.list_(pa.int32())))], ["source_no", "block", "dealt"])
+
+
 def plan_mix(
     documents: DataFrame,
     weights: Callable[[Sequence[str | None]], Sequence[float]] = rotating_weights,
     share: float = 1.5,
-    shards: int = 64,
+    shards: int | None = None,
     seed: int = 0,
     text: str = "text",
     source: str = "source",
@@ -82,10 +99,11 @@ def plan_mix(
     ``size`` is the number of words, ``target`` the words that the mix shall take of the
     document's source, ``shards`` one shard per copy taken (none, one or two). The mix takes
     ``share`` times all words; ``weights`` gets the sources in code point order, null last.
-    Sources end within half a document of their target. The last block of a source is taken
-    up to the target, document by document. Empty and null texts have size 0 and may be taken at
-    no cost. Rows that are equal in key are treated alike. The result depends on ids, sizes and
-    ``seed`` only. One row per source and per block of a source is gathered, never documents.
+    Without ``shards``, their number follows from the words taken. Sources end within half a
+    document of their target. The last block of a source is taken up to the target, document by
+    document. Empty and null texts have size 0 and may be taken at no cost. The result depends on
+    ids, sizes and ``seed`` only, also where rows share an id. One row per source is gathered, and
+    its blocks are dealt to the shards as numbers, never as documents.
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
@@ -109,27 +127,25 @@ def plan_mix(
     sizes_by_block = placed.groupBy("source_no", "block").agg(F.sum("size").alias("words"))
     before = Window.partitionBy("source_no").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes_by_block.select("source_no", "block", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("start")).checkpoint()
+    # Blocks without documents count too, as the others keep their numbers.
     quotas = {
         r["source_no"]: r["n"]
-        for r in starts.join(known, "source_no").filter("start < rest").groupBy("source_no").agg(F.count(F.lit(1)).alias("n")).collect()
+        for r in starts.join(known, "source_no").filter("start < rest").groupBy("source_no").agg((F.max("block") + 1).alias("n")).collect()
     }
     further = np.array([quotas.get(i, 0) for i in range(len(names))], np.int64)
     whole = np.array(blocks, np.int64) * np.array(passes, np.int64)
+    shards = shards or max(1, min(MOST_SHARDS, -(-int(sum(targets)) // SHARD_WORDS)))
     split = split_quotas(further + whole, shards, seed) if names else np.zeros((shards, 0), np.int64)
-    ends = spark.createDataFrame([(i, e.tolist()) for i, e in enumerate(np.cumsum(split, axis=0).T)], "source_no int, ends array<long>")
-    inside = Window.partitionBy("source_no", "block").orderBy("place", "doc_id")
+    dealt = spark.createDataFrame(block_shards(split, blocks))
+    inside = Window.partitionBy("source_no", "block").orderBy("place", "doc_id", "size")
     # A document that starts before the target is taken if at least half of it lies before it.
     ordered = placed.join(F.broadcast(starts), ["source_no", "block"]).withColumn(
         "middle", F.col("start") + F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
     )
-    draws = F.when(F.col("passes") > 0, F.transform(F.sequence(F.lit(0), F.col("passes") - 1), lambda p: p * F.col("blocks") + F.col("block")))
-    draws = F.concat(
-        F.coalesce(draws, F.array().cast("array<int>")),
-        F.when((F.col("middle") < F.col("rest")), F.array(F.col("passes") * F.col("blocks") + F.col("block"))).otherwise(F.array().cast("array<int>")),
-    )
-    shard = lambda d: F.size(F.filter("ends", lambda e: e <= d))
-    return ordered.join(F.broadcast(ends), "source_no").select(
-        "doc_id", "source", "size", "source_size", "target", F.transform(draws, shard).alias("shards")
+    copies = F.col("passes") + (F.col("middle") < F.col("rest")).cast("int")
+    return ordered.join(dealt, ["source_no", "block"], "left").select(
+        "doc_id", "source", "size", "source_size", "target",
+        F.coalesce(F.slice("dealt", F.lit(1), copies), F.array().cast("array<int>")).alias("shards"),
     )
 
 
@@ -137,9 +153,9 @@ def mix_sources(documents: DataFrame, seed: int = 0, **settings) -> DataFrame:
     """The mix itself: the columns of ``documents``, a row per copy taken, by shard.
 
     Rows are dealt to their shards and put in random order inside each. Settings are those of
-    :func:`plan_mix`; ``documents`` needs ``doc_id`` without repeats.
+    :func:`plan_mix`. Rows that share a ``doc_id`` are taken alike, as often as the one taken most.
     """
-    plan = plan_mix(documents, seed=seed, **settings)
+    plan = plan_mix(documents, seed=seed, **settings).groupBy("doc_id").agg(F.max_by("shards", F.struct(F.size("shards"), "shards")).alias("shards"))
     copies = plan.select(F.col("doc_id").alias("_id"), F.posexplode("shards").alias("_copy", "_shard"))
     return (
         documents.join(copies, F.col("doc_id") == F.col("_id"))
@@ -149,6 +165,6 @@ def mix_sources(documents: DataFrame, seed: int = 0, **settings) -> DataFrame:
 
 
 def mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words taken of every document when all sources are mixed to rotating weights."""
+    """Words taken of every document, and by which shards, when all sources are mixed to rotating weights."""
     plan = plan_mix(read_table(spark, data_dir, "documents"))
-    return plan.select("doc_id", "size", "source_size", "target", (F.size("shards") * F.col("size")).alias("taken"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.size("shards") * F.col("size")).alias("taken"), "shards")

@@ -138,6 +138,11 @@ def test_lines_stay_in_the_first_document_only(docs, texts):
         assert (found[i]["text"], found[i]["n_lines"], found[i]["n_dropped"]) == ("\n".join(kept), len(lines), len(lines) - len(kept))
 
 
+def test_line_dedup_leaves_no_tables_behind(spark, docs):
+    line_dedup.dedup_lines(docs).count()
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("line_run_")]
+
+
 def test_encoding_equals_the_public_library(docs, texts, spark):
     tokenizers = pytest.importorskip("tokenizers")
     theirs = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
@@ -166,6 +171,27 @@ def test_mix_comes_near_its_targets_and_repeats_itself(docs, texts):
     assert mix.columns == docs.columns and mix.count() == sum(len(r["shards"]) for r in rows)
 
 
+def test_shards_draw_the_quotas_that_the_tree_gives_them(spark):
+    # Made-up documents of equal length: a source of many blocks that is taken twice, and a short one of few documents.
+    rows = [(i, "word " * 500, "en", "long" if i < 400 else "short", 2500) for i in range(403)]
+    docs = spark.createDataFrame(rows, DOCS)
+    plan = mixing.plan_mix(docs, share=1.9, shards=4).collect()
+    words = np.zeros(4)
+    for r in plan:
+        np.add.at(words, r["shards"], r["size"])
+    assert words.sum() == pytest.approx(1.9 * 403 * 500, abs=1000) and words.min() > 0.5 * words.max()
+    assert mixing.block_shards(np.array([[2, 0], [3, 1]]), [4, 9]).to_pydict() == {
+        "source_no": [0, 0, 0, 0, 1], "block": [0, 1, 2, 3, 0], "dealt": [[0, 1], [0], [1], [1], [1]],
+    }
+
+
+def test_rows_that_share_an_id_are_mixed_alike(spark):
+    rows = [(i // 2, f"{'word ' * (i % 7 + 1)}", "en", f"s{i % 2}", i) for i in range(60)]
+    docs = spark.createDataFrame(rows, DOCS)
+    times = Counter((r["doc_id"], r["n_chars"]) for r in mixing.mix_sources(docs).collect())
+    assert times and max(times.values()) <= 2 and all(times[i // 2, i] == times[i // 2, i ^ 1] for i in range(60))
+
+
 def test_targets_and_quotas():
     assert mixing.share_targets([100, 100, 1000], [3, 1, 2], 1800) == pytest.approx([200, 200, 1400])
     quotas = np.array([17, 0, 40, 5])
@@ -299,7 +325,7 @@ def test_empty_tables(spark, empty):
 
 def test_repeated_rows_and_clashing_columns(docs):
     labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
-    names = ["id", "size", "shards", "ids", "hash", "batch", "component", "n_lines", "n_bytes", "toxic", "p_toxic", "sketch", "target"]
+    names = ["id", "repeated", "size", "shards", "ids", "hash", "batch", "component", "n_lines", "n_bytes", "toxic", "p_toxic", "sketch", "target"]
     odd = docs.union(docs.filter("doc_id < 9")).withColumns({n: F.lit("own") for n in names})
     n = odd.count()
     assert near_dups.group_near_duplicates(odd).select("doc_id").distinct().count() == docs.count()
