@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs carry a statistical guarantee.
 
-Every text gets cheap measures (symbols, repeated lines and phrases, capitals, ...). For each
-rule and stratum the cutoff is chosen on labelled texts: a cutoff qualifies only when an exact
-binomial test shows that it wrongly rejects at most a set share of good texts. Cutoffs are
-tested from the loosest to the tightest (fixed-sequence testing, which needs no correction
-along the sequence) and the error level is divided by the number of rules and strata.
+Every text gets cheap measures (symbols, repeated lines and phrases, capitals, ...), and every
+measure a cutoff for each stratum. All cutoffs of a stratum tighten together, along a ladder whose
+steps reject a growing share of its texts by each rule. On labelled texts an exact binomial test
+shows at which steps at most a set share of good texts is wrongly rejected. Steps are tested from
+the loosest to the tightest (fixed-sequence testing, which needs no correction along the ladder),
+and the error level is divided by the number of strata.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ MEASURES = (
     "n_words long, word_chars long, n_lines long, n_symbols long, n_exclamations long, "
     "n_capitals long, n_dup_lines long, n_repeat_words long"
 )
-#: Cutoffs tried for every rule: rates from 1/64 upwards in steps of a quarter octave.
-GRID = [round(2 ** (i / 4) / 64, 6) for i in range(48)]
+#: Cutoffs are rates from 1/64 upwards in steps of a quarter octave.
+LOWEST_RATE, PER_OCTAVE, GRID_STEPS = 1 / 64, 4, 48
+#: Share of a stratum's texts that each rule rejects, by step of the ladder.
+LADDER = [2 ** (i / 2) / 1024 for i in range(21)]
 
 
 def repeated_window_words(words: list[bytes], size: int = 3) -> int:
@@ -113,52 +116,79 @@ def binomial_at_most(k: int, n: int, p: float) -> float:
     return min(1.0, math.exp(log_term) * total)
 
 
+def grid_step(rate: Column) -> Column:
+    """Number of grid cutoffs below a rate: it exceeds the cutoff ``i`` if this is above ``i``. Null: 0."""
+    steps = F.ceil(PER_OCTAVE * F.log2(rate / LOWEST_RATE))
+    return F.when(rate > LOWEST_RATE, F.least(steps, F.lit(GRID_STEPS))).otherwise(0).cast("int")
+
+
+def cutoff_ladder(texts: DataFrame, rules: Mapping[str, Column], stratum: str) -> DataFrame:
+    """``stratum, rule, ladder``: for every step of ``LADDER`` the lowest grid cutoff that rejects
+    at most that share of a stratum's texts. Counts per grid step leave the tasks, never texts."""
+    steps = texts.select(
+        F.col(stratum).alias("stratum"),
+        F.explode(F.create_map(*[x for name, rate in rules.items() for x in (F.lit(name), grid_step(rate))])).alias("rule", "step"),
+    )
+    counts = steps.groupBy("stratum", "rule", "step").agg(F.count(F.lit(1)).alias("n"))
+
+    def climb(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        at = np.bincount(part["step"], part["n"], GRID_STEPS + 1)
+        above = at[::-1].cumsum()[::-1][1:] / at.sum()
+        ladder = [int(np.argmax(above <= share)) if (above <= share).any() else GRID_STEPS for share in LADDER]
+        return pd.DataFrame({"stratum": [key[0]], "rule": [key[1]], "ladder": [ladder]})
+
+    kind = texts.schema[stratum].dataType.simpleString()
+    return counts.groupBy("stratum", "rule").applyInPandas(climb, f"stratum {kind}, rule string, ladder array<int>")
+
+
 def choose_cutoffs(
-    labelled: DataFrame,
+    texts: DataFrame,
     rules: Mapping[str, Column],
     stratum: str,
     good: str,
     max_false_rejection: float = 0.05,
     error_level: float = 0.05,
 ) -> DataFrame:
-    """One row per stratum and rule that has a qualifying cutoff: ``stratum, rule, cutoff``.
+    """The cutoffs of every stratum that has any: ``stratum, cutoffs``, a map from rule to grid step.
 
-    With probability ``1 - error_level`` all rules together reject at most
-    ``max_false_rejection`` of the good texts of every stratum. Among qualifying cutoffs the
-    one that rejects the largest share of bad texts less the share of good ones wins; ties
-    go to the loosest. Only counts per grid step leave the tasks, so all labelled rows count.
+    ``good`` is true, false, or null for texts without a label. With probability
+    ``1 - error_level`` the rules together reject at most ``max_false_rejection`` of the good texts
+    of every stratum. The ladder is built from the other texts, so the good ones that test it
+    had no part in it. Among the steps that pass, the one that rejects the largest share of bad texts less
+    the share of good ones wins; ties go to the loosest. A stratum needs some 60 to 100 good texts.
     """
-    step = F.array_position(F.transform(F.array(*map(F.lit, GRID)), lambda c: F.col("rate") <= c), True)
-    rates = labelled.select(
-        F.col(stratum).alias("stratum"),
-        F.col(good).cast("boolean").alias("good"),
-        F.explode(F.create_map(*[x for name, rate in rules.items() for x in (F.lit(name), rate)])).alias("rule", "rate"),
-    ).filter("good is not null and rate is not null")
-    # Position 0 means above every cutoff; it is stored as the step after the last one.
-    steps = rates.withColumn("step", F.when(step == 0, len(GRID)).otherwise(step - 1).cast("int"))
-    counts = steps.groupBy("stratum", "rule", "step").agg(
+    label = F.col(good).cast("boolean")
+    ladders = cutoff_ladder(texts.filter(~F.coalesce(label, F.lit(False))), rules, stratum).groupBy("stratum").agg(
+        F.map_from_entries(F.collect_list(F.struct("rule", "ladder"))).alias("ladders")
+    ).checkpoint()
+    # The first step of the ladder at which any rule rejects a text.
+    rejected = lambda name, rate: F.size(F.filter(F.col("ladders")[name], lambda cutoff: cutoff >= grid_step(rate)))
+    labelled = texts.filter(label.isNotNull()).withColumnsRenamed({stratum: "_stratum"})
+    first = labelled.join(ladders, F.col("_stratum").eqNullSafe(F.col("stratum"))).select(
+        "stratum", label.alias("good"), F.least(*[rejected(name, rate) for name, rate in rules.items()], F.lit(len(LADDER))).alias("first")
+    )
+    counts = first.groupBy("stratum", "first").agg(
         F.sum(F.col("good").cast("long")).alias("good"), F.sum((~F.col("good")).cast("long")).alias("bad")
     )
-    strata = max(1, labelled.select(stratum).distinct().count())
-    share, level = max_false_rejection / len(rules), error_level / (len(rules) * strata)
+    level = error_level / max(1, ladders.count())
 
     def pick(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-        good_at, bad_at = np.zeros(len(GRID) + 1), np.zeros(len(GRID) + 1)
-        good_at[part["step"]], bad_at[part["step"]] = part["good"], part["bad"]
-        n_good, n_bad = good_at.sum(), max(1.0, bad_at.sum())
+        lost, caught = (np.bincount(part["first"], part[label], len(LADDER) + 1).cumsum()[:-1] for label in ("good", "bad"))
+        n_good, n_bad = int(part["good"].sum()), max(1, int(part["bad"].sum()))
         best = None
-        for i in range(len(GRID) - 1, -1, -1):
-            lost, caught = good_at[i + 1 :].sum(), bad_at[i + 1 :].sum()
-            if binomial_at_most(int(lost), int(n_good), share) > level:
+        for i in range(len(LADDER)):
+            if binomial_at_most(int(lost[i]), n_good, max_false_rejection) > level:
                 break
-            gain = caught / n_bad - lost / n_good
+            gain = caught[i] / n_bad - lost[i] / n_good
             if best is None or gain > best[0]:
-                best = (gain, GRID[i])
-        rows = [(key[0], key[1], best[1])] if best else []
-        return pd.DataFrame(rows, columns=["stratum", "rule", "cutoff"])
+                best = (gain, i)
+        return pd.DataFrame({"stratum": [key[0]], "chosen": [best[1]]} if best else {"stratum": [], "chosen": []})
 
-    kind = labelled.schema[stratum].dataType.simpleString()
-    return counts.groupBy("stratum", "rule").applyInPandas(pick, f"stratum {kind}, rule string, cutoff double")
+    kind = texts.schema[stratum].dataType.simpleString()
+    chosen = counts.groupBy("stratum").applyInPandas(pick, f"stratum {kind}, chosen int").withColumnRenamed("stratum", "_stratum")
+    return ladders.join(chosen, F.col("_stratum").eqNullSafe(F.col("stratum"))).select(
+        "stratum", F.transform_values("ladders", lambda _, ladder: ladder[F.col("chosen")]).alias("cutoffs")
+    )
 
 
 def judge_quality(
@@ -184,13 +214,10 @@ def judge_quality(
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rules = default_rules()
     verdicts = labels.groupBy("doc_id").agg(F.min("quality").alias("good"))
-    cutoffs = choose_cutoffs(
-        measured.filter(~failed).join(verdicts, "doc_id"), rules, "stratum", "good", max_false_rejection, error_level
-    )
-    limits = cutoffs.groupBy(F.col("stratum").alias("of")).agg(
-        F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits")
-    )
-    too_high = [F.coalesce(rate > F.col("limits")[name], F.lit(False)) for name, rate in rules.items()]
+    limits = choose_cutoffs(
+        measured.filter(~failed).join(verdicts, "doc_id", "left"), rules, "stratum", "good", max_false_rejection, error_level
+    ).toDF("of", "limits")
+    too_high = [F.coalesce(grid_step(rate) > F.col("limits")[name], F.lit(False)) for name, rate in rules.items()]
     broken = F.filter(F.array(*[F.when(high, F.lit(name)) for high, name in zip(too_high, rules)]), lambda r: r.isNotNull())
     return (
         measured.join(limits, F.col("stratum").eqNullSafe(F.col("of")), "left")
