@@ -53,6 +53,15 @@ BESIDE_WORDS = set(
 # Of these, elements that may also wrap the article, and words that mark a part surely if it has no others.
 WRAPPING_ELEMENTS = {"form", "header"}
 SURE_WORDS = set("comment comments disqus footer menu nav navbar navigation replies reply sidebar".split())
+# Within the article, a class, role or id marks a part if it has no words but those above and these.
+PLAIN_WORDS = set(
+    "area bar block body bottom box button buttons container content end group icon icons inline inner item items left link links "
+    "list main mobile module page panel post posts primary reader readers right row secondary section site slot stories text top "
+    "unit user users widgets wrap wrapper".split()
+)
+# Ids of one word are often made from a heading; these mark a part all the same.
+ID_WORDS = {"comment", "comments", "disqus", "sidebar"}
+CELLS = set("caption col colgroup tbody td tfoot th thead tr".split())
 SURE, PERHAPS, HEADER = "sure", "perhaps", "header"
 ARTICLES = {"article", "main"}
 LEAST_PAGES = 4  # that differ, to tell a site's template from its text
@@ -67,11 +76,32 @@ class Element(NamedTuple):
     at: int
 
 
-def name_element(tag: str, attributes: str) -> tuple[str, str | None]:
+def split_words(name: str) -> set[str]:
+    return {w.lower() for w in WORD.findall(name)}
+
+
+def speaking_words(names: Iterable[tuple[str, str]]) -> set[str]:
+    """Words of the names that mark a part within the article; ``names`` are pairs of attribute and value.
+
+    ``comment-list`` does, but ``related-work``, ``search-engines`` and the id ``cookies`` speak of the text."""
+    found: set[str] = set()
+    for attribute, value in names:
+        for words in map(split_words, value.split()):
+            if words & BESIDE_WORDS and words <= BESIDE_WORDS | PLAIN_WORDS:
+                if attribute.lower() != "id" or len(words) > 1 or words <= ID_WORDS:
+                    found |= words
+    return found
+
+
+def name_element(tag: str, attributes: str, inside: bool = False) -> tuple[str, str | None]:
     """An element's name with its class, id and role (digits left out), and how that marks it:
-    as surely beside the article, as perhaps beside it, as a header, or not at all."""
-    values = [v.strip("\"'") for _, v in NAMING.findall(attributes)] if attributes and "=" in attributes else []
-    words = {w.lower() for v in values for w in WORD.findall(v)}
+    as surely beside the article, as perhaps beside it, as a header, or not at all. Names have to
+    be plainer for that ``inside`` an article element, where most of them speak of the text."""
+    names = [(a, v.strip("\"'")) for a, v in NAMING.findall(attributes)] if attributes and "=" in attributes else []
+    values = [v for _, v in names]
+    words = {w for v in values for w in split_words(v)}
+    if inside and words & BESIDE_WORDS:
+        words = set() if tag in CELLS else speaking_words(names) - ({"header"} if tag in PROSE else set())
     name = ".".join([tag, *(re.sub(r"\d+", "", v) for v in values)])
     telling = words & BESIDE_WORDS if tag not in HEADINGS and tag != "body" else set()
     if tag in BESIDE_ELEMENTS - WRAPPING_ELEMENTS or telling and words <= SURE_WORDS:
@@ -107,7 +137,7 @@ def walk(page: str) -> Iterator[tuple[str, tuple[Element, ...]]]:
                 continue
             del stack[depth:]
         else:
-            name, mark = name_element(tag, m[4])
+            name, mark = name_element(tag, m[4], any(e.tag in ARTICLES for e in stack))
             if tag in PROSE and tag not in HEADINGS and not mark and not any(e.tag == tag for e in stack):
                 continue
             stack.append(Element(tag, name, mark, m.start()))

@@ -226,6 +226,9 @@ def test_quality_measures_and_guarantee(docs, texts):
         words = (texts[i] or "").encode().split()
         assert (r["n_words"], r["n_repeat_words"]) == (len(words), repeated(words))
         assert r["word_chars"] == sum(len(w.decode()) for w in words)
+        lines = [line for line in (texts[i] or "").split("\n") if line.strip(" \t")]
+        assert r["n_dup_lines"] == sum(line in lines[:n] for n, line in enumerate(lines))
+        assert r["n_symbols"] == sum(c in "#*$%&|<>" for c in texts[i] or "")
         assert r["base_failed"] == (len(words) < 50 or 2 * repeated(words) > len(words)) and r["kept"] == (not r["base_failed"])
 
 
@@ -233,7 +236,30 @@ def test_binomial_tail_and_cutoff(spark):
     assert quality.binomial_at_most(1, 20, 0.2) == pytest.approx(0.8**20 + 20 * 0.2 * 0.8**19)
     rows = [("a", 1, 0.001 * (i % 10)) for i in range(3000)] + [("a", 0, 0.5)] * 200 + [(None, 1, 0.9)] * 20
     found = quality.choose_cutoffs(spark.createDataFrame(rows, "lang string, good int, rate double"), {"r": F.col("rate")}, "lang", "good").collect()
-    assert [(r["stratum"], r["rule"]) for r in found] == [("a", "r")] and 0.009 <= found[0]["cutoff"] < 0.5
+    rate = lambda step: quality.LOWEST_RATE * 2 ** (step / quality.PER_OCTAVE)
+    assert [(r["stratum"], list(r["cutoffs"])) for r in found] == [("a", ["r"])] and 0.009 <= rate(found[0]["cutoffs"]["r"]) < 0.5
+
+
+def test_cutoffs_reject_few_good_texts_of_any_stratum(spark):
+    # Made-up rates and labels: good and bad texts overlap, and a few labels per stratum have to do.
+    rnd = np.random.default_rng(4)
+    rows = []
+    for lang in ("a", "b", "c", None):
+        for i in range(4000):
+            good = rnd.random() < 0.8
+            label = int(good) if i < 200 else None
+            rows.append((lang, label, bool(good), *rnd.lognormal(-3 if good else -1, 0.7, 2).tolist()))
+    texts = spark.createDataFrame(rows, "lang string, good int, truth boolean, x double, y double")
+    rules = {"x": F.col("x"), "y": F.col("y")}
+    found = {r["stratum"]: r["cutoffs"] for r in quality.choose_cutoffs(texts, rules, "lang", "good").collect()}
+    assert set(found) == {"a", "b", "c", None}
+    for lang, cutoffs in found.items():
+        limit = {k: quality.LOWEST_RATE * 2 ** (v / quality.PER_OCTAVE) for k, v in cutoffs.items()}
+        rejected = {True: [], False: []}
+        for of, _, good, x, y in rows:
+            if of == lang:
+                rejected[good].append(x > limit["x"] or y > limit["y"])
+        assert np.mean(rejected[True]) <= 0.05 and np.mean(rejected[False]) > 0.3
 
 
 def test_language_of_held_out_documents(spark, sf_small):
@@ -292,6 +318,24 @@ def test_wrappers_of_the_article_keep_their_text(page):
     assert page_text.article_text(page % "All that the article says", None) == "All that the article says"
 
 
+@pytest.mark.parametrize("part, stays", [
+    ('<section id="cookies">%s</section>', True),
+    ('<section id="search-engines">%s</section>', True),
+    ('<div id="related-work">%s</div>', True),
+    ('<p class="header-note">%s</p>', True),
+    ('<table><tr><td class="header">%s</td></tr></table>', True),
+    ('<div class="related-posts">%s</div>', False),
+    ('<div id="comments">%s</div>', False),
+    ('<p class="ad">%s</p>', False),
+    ('<div class="box newsletter-signup">%s</div>', False),
+    ('<nav class="contents">%s</nav>', False),
+])
+def test_names_of_parts_within_the_article(part, stays):
+    page = f"<article><p>All that the article says at some length</p>{part % 'Part'}<p>End</p></article>"
+    for article in ("article", None):
+        assert page_text.article_text(page, article).split("\n")[1:] == (["Part", "End"] if stays else ["End"])
+
+
 def test_long_parts_beside_the_article_leave_out_their_text():
     page = '<nav>%s</nav><div class="comments">%s</div><article class="post no-comments">Short</article>' % (("Long " * 50,) * 2)
     assert page_text.article_text(page, None) == page_text.article_text(page, "article.post no-comments") == "Short"
