@@ -21,7 +21,7 @@ from quarry.session import checkpoint_root, read_table
 #: A source has a block per so many words, and at most so many blocks however large it grows.
 BLOCK_WORDS, MOST_BLOCKS = 20_000, 65_536
 #: The mix has a shard per so many words, and at most so many shards.
-SHARD_WORDS, MOST_SHARDS = 2_000_000, 16_384
+SHARD_WORDS, MOST_SHARDS = 200_000, 16_384
 
 
 def count_words(text: Column) -> Column:
