@@ -175,17 +175,17 @@ def choose_cutoffs(
     def pick(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         lost, caught = (np.bincount(part["first"], part[label], len(LADDER) + 1).cumsum()[:-1] for label in ("good", "bad"))
         n_good, n_bad = int(part["good"].sum()), max(1, int(part["bad"].sum()))
-        best = None
+        best = (-np.inf, -1)
         for i in range(len(LADDER)):
             if binomial_at_most(int(lost[i]), n_good, max_false_rejection) > level:
                 break
             gain = caught[i] / n_bad - lost[i] / n_good
-            if best is None or gain > best[0]:
+            if gain > best[0]:
                 best = (gain, i)
-        return pd.DataFrame({"stratum": [key[0]], "chosen": [best[1]]} if best else {"stratum": [], "chosen": []})
+        return pd.DataFrame({"stratum": [key[0]], "chosen": [best[1]]})
 
     kind = texts.schema[stratum].dataType.simpleString()
-    chosen = counts.groupBy("stratum").applyInPandas(pick, f"stratum {kind}, chosen int").withColumnRenamed("stratum", "_stratum")
+    chosen = counts.groupBy("stratum").applyInPandas(pick, f"stratum {kind}, chosen int").filter("chosen >= 0").withColumnRenamed("stratum", "_stratum")
     return ladders.join(chosen, F.col("_stratum").eqNullSafe(F.col("stratum"))).select(
         "stratum", F.transform_values("ladders", lambda _, ladder: ladder[F.col("chosen")]).alias("cutoffs")
     )

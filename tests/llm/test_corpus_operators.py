@@ -235,6 +235,7 @@ def test_quality_measures_and_guarantee(docs, texts):
 def test_binomial_tail_and_cutoff(spark):
     assert quality.binomial_at_most(1, 20, 0.2) == pytest.approx(0.8**20 + 20 * 0.2 * 0.8**19)
     rows = [("a", 1, 0.001 * (i % 10)) for i in range(3000)] + [("a", 0, 0.5)] * 200 + [(None, 1, 0.9)] * 20
+    rows += [("few", 1, 0.001)] * 20 + [("few", 0, 0.5), ("few", None, 0.001), ("unlabelled", None, 0.5)]
     found = quality.choose_cutoffs(spark.createDataFrame(rows, "lang string, good int, rate double"), {"r": F.col("rate")}, "lang", "good").collect()
     rate = lambda step: quality.LOWEST_RATE * 2 ** (step / quality.PER_OCTAVE)
     assert [(r["stratum"], list(r["cutoffs"])) for r in found] == [("a", ["r"])] and 0.009 <= rate(found[0]["cutoffs"]["r"]) < 0.5
