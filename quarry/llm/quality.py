@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root, read_table
+from quarry.session import checkpoint_root, fresh_dir, read_table
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
@@ -217,6 +217,10 @@ def judge_quality(
     limits = choose_cutoffs(
         measured.filter(~failed).join(verdicts, "doc_id", "left"), rules, "stratum", "good", max_false_rejection, error_level
     ).toDF("of", "limits")
+    # As a written table, Spark knows that it is small and need not gather a stratum's texts to join it.
+    folder = fresh_dir(documents.sparkSession, "cutoffs")
+    limits.write.parquet(folder)
+    limits = documents.sparkSession.read.schema(limits.schema).parquet(folder)
     too_high = [F.coalesce(grid_step(rate) > F.col("limits")[name], F.lit(False)) for name, rate in rules.items()]
     broken = F.filter(F.array(*[F.when(high, F.lit(name)) for high, name in zip(too_high, rules)]), lambda r: r.isNotNull())
     return (
