@@ -8,20 +8,27 @@ the same evaluation code ranks either.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import dense_index, rank_within_groups, top_k, top_k_per_group
+from quarry.operators.relational import dense_index, number_rows, rank_within_groups, top_k, top_k_per_group
 from quarry.operators.stats import prefix_sums
 from quarry.session import checkpoint_root
 
 Scorer = Callable[[DataFrame], DataFrame]
 
+#: Users and artists that are scored against each other at once, and users of these at a time.
+USERS_PER_BLOCK, ARTISTS_PER_BLOCK, SCORED_USERS = 4_096, 8_192, 256
+#: Pairs of users and artists up to which scoring all of them is quicker than leaving some out.
+PAIRS_SCORED_IN_FULL = 500_000_000
+
 
 def resolve_aliases(plays: DataFrame, aliases: DataFrame) -> DataFrame:
     """Replace each artist id that has an alias by its target, one hop, keeping every row.
@@ -369,19 +376,52 @@ def factor_table(model: ALSModel) -> DataFrame:
     return users.unionByName(items)
 
 
+def _best_in_blocks(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each row, a block of users beside a block of artists: every user's ``n`` best artists
+    of the block (more if scores are close) that may reach the score the user has already."""
+
+    def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in (part.slice(i, 1) for part in parts for i in range(part.num_rows)):
+            users, least, own, artists, others = (
+                pair[c].flatten().to_numpy(zero_copy_only=False) for c in ("users", "least", "user_factors", "artists", "artist_factors")
+            )
+            own, others = own.reshape(len(users), -1), others.reshape(len(artists), -1)
+            longest = np.linalg.norm(others, axis=1).max()
+            for start in range(0, len(users), SCORED_USERS):
+                some = own[start : start + SCORED_USERS]
+                near = some @ others.T
+                # Single precision may be off by this much; what is that close is scored again.
+                slack = 4e-7 * (own.shape[1] + 1) * np.linalg.norm(some, axis=1) * longest
+                floor = least[start : start + SCORED_USERS] - slack
+                many = np.flatnonzero((near >= floor[:, None]).sum(axis=1) > n)
+                if len(many):
+                    floor[many] = np.maximum(floor[many], np.partition(near[many], -n, axis=1)[:, -n] - 2 * slack[many])
+                row, column = np.nonzero(near >= floor[:, None])
+                scores = (some[row].astype(np.float64) * others[column]).sum(axis=1).astype(np.float32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(users[start + row]), pa.array(artists[column]), pa.array(scores)], ["user", "artist", "score"]
+                )
+
+    return score
+
+
 def recommend_top_n(model: ALSModel, n: int = 5, users: DataFrame | None = None) -> DataFrame:
     """Top ``n`` artists per user by predicted preference, played artists included; equal
     scores are ordered by artist id.
 
-    Spark scores users against all items block by block and keeps a bounded top list per
-    user, choosing among equal scores arbitrarily. Equal scores come from artists with
-    identical factor vectors, so each listed artist is replaced by the ``n`` lowest ids that share
-    its vector; cutting these by (score desc, artist asc) is exact and takes at most ``n * n``
-    rows a user, however many artists are alike.
+    Small models are scored in full by Spark, which takes fewer steps but chooses among equal
+    scores arbitrarily. Equal scores come from artists with identical factor vectors, so each
+    listed artist is replaced by the ``n`` lowest ids that share its vector, at most ``n * n`` rows a
+    user. Beyond ``PAIRS_SCORED_IN_FULL`` pairs, :func:`top_n_by_length` leaves most of them out.
     """
-    recs = model.recommendForAllUsers(n) if users is None else model.recommendForUserSubset(users, n)
     vectors = model.itemFactors.select(F.col("id").alias("artist"), "features")
     twins = top_k_per_group(vectors, ["features"], n, [F.asc("artist")], rank_col="_twin").drop("_twin")
+    people = model.userFactors.select(F.col("id").alias("user"), "features")
+    if users is not None:
+        people = people.join(users.select("user"), "user", "left_semi")
+    if people.count() * vectors.count() > PAIRS_SCORED_IN_FULL:
+        return top_n_by_length(people, twins, n)
+    recs = model.recommendForAllUsers(n) if users is None else model.recommendForUserSubset(users, n)
     listed = recs.select("user", F.inline("recommendations")).join(vectors, "artist").drop("artist")
     flat = listed.distinct().join(twins, "features").select("user", "artist", F.col("rating").alias("score"))
     return top_k_per_group(flat, ["user"], n, [F.desc("score"), F.asc("artist")]).select(
@@ -389,6 +429,53 @@ def recommend_top_n(model: ALSModel, n: int = 5, users: DataFrame | None = None)
     )
 
 
+def top_n_by_length(people: DataFrame, artists: DataFrame, n: int) -> DataFrame:
+    """The ``n`` best of ``artists`` (``artist, features``) for each of ``people`` (``user, features``).
+
+    A score is at most the product of both vectors' lengths. Artists are therefore cut into blocks
+    by descending length. All users are scored against the first block; later blocks are only
+    scored for users whose ``n``-th best score so far they could still reach. The result is that of
+    scoring everything.
+    """
+    checkpoint_root(people.sparkSession)
+
+    def length(vector: str) -> Column:
+        return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+
+    def scored(people: DataFrame, blocks: DataFrame) -> DataFrame:
+        pairs = people.join(blocks, "block").select("users", "least", "user_factors", "artists", "artist_factors")
+        found = pairs.mapInArrow(_best_in_blocks(n), "user int, artist int, score float")
+        return top_k_per_group(found, ["user"], n, [F.desc("score"), F.asc("artist")])
+
+    def packed(people: DataFrame, *keys: str) -> DataFrame:
+        return people.groupBy(*keys).agg(
+            F.collect_list("user").alias("users"), F.collect_list("least").alias("least"),
+            F.flatten(F.collect_list("features")).alias("user_factors"),
+        )
+
+    placed = number_rows(artists.withColumn("length", length("features")), [F.desc("length"), F.asc("artist")])
+    blocks = placed.groupBy(F.floor((F.col("position") - 1) / ARTISTS_PER_BLOCK).cast("int").alias("block")).agg(
+        F.max("length").alias("longest"), F.collect_list("artist").alias("artists"),
+        F.flatten(F.collect_list("features")).alias("artist_factors"),
+    ).checkpoint()
+
+    people = people.checkpoint()
+    groups = people.count() // USERS_PER_BLOCK + 1
+    dealt = people.select("*", F.lit(float("-inf")).alias("least"), F.pmod(F.xxhash64("user"), F.lit(groups)).alias("group"), F.lit(0).alias("block"))
+    first = scored(packed(dealt, "group", "block"), blocks.filter("block = 0")).checkpoint()
+
+    # Least score that still counts, and the length that an artist's vector needs to reach it.
+    reached = first.groupBy("user").agg(F.when(F.count(F.lit(1)) == n, F.min("score").cast("double")).otherwise(float("-inf")).alias("least"))
+    needed = F.when(F.col("least") > 0, F.col("least") / length("features") * (1 - 1e-5)).otherwise(0.0)
+    waiting = people.join(reached, "user").withColumn("needed", needed)
+    # One row per block, so this list is short.
+    later = F.broadcast(blocks.filter("block > 0").select("block", "longest"))
+    open_pairs = waiting.join(later, F.col("longest") >= F.col("needed")).withColumn("group", F.pmod(F.xxhash64("user"), F.lit(groups)))
+    more = scored(packed(open_pairs, "group", "block"), blocks)
+    best = first.drop("rank").union(more.drop("rank"))
+    return top_k_per_group(best, ["user"], n, [F.desc("score"), F.asc("artist")]).select("user", "rank", "artist", "score")
+
+
 def factor_grid(
     ranks: Iterable[int] = (5, 30),
     regs: Iterable[float] = (1.0, 0.0001),

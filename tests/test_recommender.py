@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import math
 import os
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -229,3 +231,35 @@ def test_alias_chains_and_circles(spark, sf_small):
 def test_alias_audit_on_odd_tables(spark, data_root):
     odd = os.path.join(data_root, "odd")
     assert_same(plan.audit_aliases_job(spark, odd), odd, plan.ALIAS_AUDIT_SQL)
+
+
+def test_top_n_scores_few_pairs_and_equals_scoring_all(spark, monkeypatch):
+    """Artists are cut into blocks by vector length; whole-number factors make many scores equal."""
+    rng = np.random.default_rng(3)
+    users = rng.integers(1, 4, (300, 3)).astype(float)
+    artists = np.floor(40 * rng.integers(0, 3, (2000, 3)) / (1 + np.arange(2000) // 50)[:, None])
+    table = "id int, features array<float>"
+    model = SimpleNamespace(
+        userFactors=spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(users)], table),
+        itemFactors=spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(artists)], table),
+    )
+    monkeypatch.setattr(rec, "ARTISTS_PER_BLOCK", 20)
+    monkeypatch.setattr(rec, "PAIRS_SCORED_IN_FULL", 0)
+    pairs, plain = spark.sparkContext.accumulator(0), rec._best_in_blocks
+
+    def counted(n):
+        def score(parts):
+            for part in parts:
+                pairs.add(sum(len(u) * len(a) for u, a in zip(part["users"].to_pylist(), part["artists"].to_pylist())))
+                yield from plain(n)(iter([part]))
+
+        return score
+
+    monkeypatch.setattr(rec, "_best_in_blocks", counted)
+    found = {(r.user, r.rank): (r.artist, r.score) for r in rec.recommend_top_n(model, 5).collect()}
+    scores = users @ artists.T
+    for user in range(len(users)):
+        best = np.lexsort((np.arange(len(artists)), -scores[user]))[:5]
+        assert [found[user, k + 1] for k in range(5)] == [(a, scores[user, a]) for a in best]
+    assert len(found) == 5 * len(users)
+    assert pairs.value < scores.size / 4
