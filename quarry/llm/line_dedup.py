@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import ROWS, small_batches
 from quarry.session import checkpoint_root, fresh_dir, read_table
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -92,7 +93,7 @@ def repeated_lines(documents: DataFrame, batches: int = 4, text: str = "text") -
     checkpoint_root(spark)
 
     def hashes(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in small_batches(parts):
             found, times = [], []
             for body in part["text"].to_pylist():
                 own = set(line_keys(body or b"")) - {b""}
@@ -135,12 +136,16 @@ def dedup_lines(documents: DataFrame, batches: int = 4, text: str = "text") -> D
     it (there with all its repeats). Null and empty texts are one empty line; null becomes an
     empty text. Columns named ``n_lines`` or ``n_dropped`` are replaced.
     """
-    def drop(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+    def drop_some(texts: pa.Array, repeated: pa.Array) -> pa.Array:
         rows = [drop_lines(t, r) for t, r in zip(texts.to_pylist(), repeated.to_pylist())]
         kept, lines, dropped = zip(*rows) if rows else ((), (), ())
         columns = [pa.array(kept, pa.binary()).cast(pa.string()), pa.array(lines, pa.int64()), pa.array(dropped, pa.int64())]
         return pa.StructArray.from_arrays(columns, ["text", "n_lines", "n_dropped"])
 
+    def drop(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+        starts = range(0, max(len(texts), 1), ROWS)
+        return pa.concat_arrays([drop_some(texts.slice(i, ROWS), repeated.slice(i, ROWS)) for i in starts])
+
     drop_udf = F.arrow_udf(drop, "text string, n_lines long, n_dropped long")
     repeated = repeated_lines(documents, batches, text).toDF("_id", "_repeated")
     others = [c for c in documents.columns if c not in ("n_lines", "n_dropped")]

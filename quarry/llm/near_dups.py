@@ -18,10 +18,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import small_batches
 from quarry.llm.components import connected_components, local_labels
 from quarry.session import checkpoint_root, read_table
 
@@ -319,28 +321,28 @@ def group_near_duplicates(
     checkpoint_root(spark)
     plain = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
 
-    def summarise(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarise(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHashes()
-        for part in parts:
+        for part in small_batches(parts):
             rows = []
-            for body in part["text"]:
+            for body in part["text"].to_pylist():
                 own = shingle_set(body, shingle_words, words)
                 rows.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), minwise_sketch(own).tobytes()) if len(own) else (0, None, None))
-            found = pd.DataFrame(rows, columns=["n_shingles", "same", "sketch"])
-            found.insert(0, "id", part["id"].to_numpy())
-            yield found
+            sizes, same, sketches = zip(*rows)
+            columns = [part["id"], pa.array(sizes, pa.int64()), pa.array(same, pa.binary()), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "same", "sketch"])
 
-    summary = plain.mapInPandas(summarise, "id long, n_shingles long, same binary, sketch binary").checkpoint()
+    summary = plain.mapInArrow(summarise, "id long, n_shingles long, same binary, sketch binary").checkpoint()
     classes = summary.filter("n_shingles > 0").groupBy("same").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")).checkpoint()
     groups = connected_components(candidate_links(classes, percent / 100)).withColumnRenamed("component", "group").checkpoint()
 
-    def full_sets(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def full_sets(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHashes()
-        for part in parts:
-            sets = [shingle_set(body, shingle_words, words).tobytes() for body in part["text"]]
-            yield pd.DataFrame({"id": part["id"], "group": part["group"], "shingles": sets})
+        for part in small_batches(parts):
+            sets = [shingle_set(body, shingle_words, words).tobytes() for body in part["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([part["id"], part["group"], pa.array(sets, pa.binary())], ["id", "group", "shingles"])
 
-    members = plain.join(groups, "id").mapInPandas(full_sets, "id long, group long, shingles binary")
+    members = plain.join(groups, "id").mapInArrow(full_sets, "id long, group long, shingles binary")
     links = confirmed_links(members, percent)
     copies = summary.filter("n_shingles > 0").join(classes.select("same", F.col("id").alias("b")), "same").select(F.col("id").alias("a"), "b")
     components = connected_components(links.union(copies))
