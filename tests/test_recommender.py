@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import math
 import os
+import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -171,6 +173,22 @@ def test_score_pair_counts_equal_brute_force(spark):
     assert {r.user: (r.pairs, r.correct) for r in counted.collect() if r.pairs} == want
 
 
+def test_grid_search_leaves_no_finished_iterations_on_disk(spark):
+    root = Path(os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", "/tmp"))
+
+    def shuffles() -> set[str]:
+        return {f.name.split("_")[1] for f in root.glob("blockmgr-*/*/shuffle_*.data")}
+
+    before = shuffles()
+    plays = spark.createDataFrame([(u, a, 1 + a) for u in range(20) for a in range(u % 5, 12)], "user int, artist int, count int").repartition(3, "user").checkpoint()
+    assert shuffles() - before
+    rec.grid_search(plays, plays, plays.select("user", "artist"), rec.factor_grid([2], [1.0], [1.0], max_iter=25)).collect()
+    until = time.time() + 20
+    while len(shuffles() - before) > 20 and time.time() < until:
+        time.sleep(0.5)
+    assert len(left := shuffles() - before) <= 20, sorted(left)
+
+
 def test_grid_search_rows(spark, sf_tiny):
     rows = plan.als_grid_search_job(spark, sf_tiny).collect()
     assert len(rows) == 9 and [r.model for r in rows].count("popularity") == 1
