@@ -12,22 +12,23 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterable, Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import ROWS
 from quarry.session import read_table
 
 #: Words whose encodings a worker remembers; beyond it the memory starts anew.
 REMEMBERED_WORDS = 200_000
 #: Characters of text pre-split before their new words are encoded together.
-CHUNK_CHARS = 4_000_000
-#: Rows that a worker returns at a time.
-RETURNED_ROWS = 500
+CHUNK_CHARS = 500_000
+#: Columns that encoding adds.
+ENCODED = ["ids", "ids_sha256", "decoded_sha256"]
 
 
 def byte_symbols() -> list[str]:
@@ -159,6 +160,20 @@ def read_vocabulary(folder: str | None = None, name: str = "word_bpe_49k.json")
         return f.read()
 
 
+def encode_arrays(encoder: WordEncoder, parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """For each text a struct of its ids and both hashes, a few texts at a time."""
+    for part in parts:
+        for start in range(0, len(part), ROWS):
+            rows = [
+                (ids, hashlib.sha256(ids).hexdigest(), hashlib.sha256(back.encode()).hexdigest())
+                for ids, back in encoder.encode_batch(part.slice(start, ROWS).to_pylist())
+            ]
+            ids, *digests = zip(*rows)
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            yield pa.StructArray.from_arrays([lists, *map(pa.array, digests)], ENCODED)
+
+
 def encode_texts(documents: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     """Add ``ids`` (array<int>) to every row; the decoded text's hash rides along as
     ``decoded_sha256``, with ``ids_sha256`` over the ids' little-endian bytes.
@@ -166,22 +181,13 @@ def encode_texts(documents: DataFrame, vocabulary: str, text: str = "text") -> D
     A null or empty text has no ids. Columns of these names in the input are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    names = ["ids", "ids_sha256", "decoded_sha256"]
 
-    @F.pandas_udf("ids array<int>, ids_sha256 string, decoded_sha256 string")
-    def encode(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(shared.value)
-        for part in parts:
-            encoded = (
-                (np.frombuffer(ids, "<i4"), hashlib.sha256(ids).hexdigest(), hashlib.sha256(back.encode()).hexdigest())
-                for ids, back in encoder.encode_batch(part)
-            )
-            # Results leave in small parts, so that they never pile up beside the texts.
-            while rows := list(islice(encoded, RETURNED_ROWS)):
-                yield pd.DataFrame(rows, columns=names)
-
-    others = [c for c in documents.columns if c not in names]
-    return documents.select(*others, encode(text).alias("_encoded")).select(*others, *[f"_encoded.{n}" for n in names])
+    def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return encode_arrays(WordEncoder(shared.value), parts)
+
+    encode_udf = F.arrow_udf(encode, "ids array<int>, ids_sha256 string, decoded_sha256 string")
+    others = [c for c in documents.columns if c not in ENCODED]
+    return documents.select(*others, encode_udf(text).alias("_encoded")).select(*others, *[f"_encoded.{n}" for n in ENCODED])
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
